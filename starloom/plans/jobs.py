@@ -213,8 +213,9 @@ def projected_join_products_items(spark: SparkSession, folder: str) -> DataFrame
     products = _t(spark, folder, "shop_products", ordinal=True)
     validate_products(products)
     left = products_split(products)[0].select("id_product", "product_id")
-    return projected_join(left, _t(spark, folder, "shop_order_items"), "product_id", "left",
-                          ["product_id", "order_id", "price", "freight_value"])
+    joined = projected_join(left, _t(spark, folder, "shop_order_items"), "product_id", "left",
+                            ["product_id", "order_id", "price", "freight_value"])
+    return joined.select("id_product", "product_id", "order_id", "price", "freight_value")
 
 
 def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from .schema import LOAD_ORDER, TABLES
 from .warehouse import (
     build_star_schema,
     order_dates,
+    payment_types,
     persons,
     products_split,
     validate_orders,
@@ -227,20 +228,31 @@ def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------- the warehouse
 
-def star(spark: SparkSession, folder: str):
-    return build_star_schema(read_shop_sources(spark, folder))
+def star(spark: SparkSession, folder: str, materialize: bool = False):
+    """The star schema of the extract in ``folder`` (validated first)."""
+    return build_star_schema(read_shop_sources(spark, folder), materialize=materialize)
+
+
+def _products_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    products = _t(spark, folder, "shop_products", ordinal=True)
+    validate_products(products)
+    return products_split(products)
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_products()
+    """Categorised products, keyed 1..n in extract order, sizes zero-filled and truncated."""
+    return _products_split(spark, folder)[0].select(*TABLES["dim_products"].column_names)
 
 
 def products_without_name(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).products_without_name()
+    """Products without a category, with their own key sequence and unfilled sizes."""
+    return _products_split(spark, folder)[1].select(
+        *TABLES["products_without_name"].column_names)
 
 
 def dim_order_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_order_payments()
+    """Distinct payment types keyed by first appearance."""
+    return payment_types(_t(spark, folder, "shop_order_payments", ordinal=True))
 
 
 def dim_order_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +278,10 @@ def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_customers()
+    """One row per person with the first-seen address, keyed in extract order."""
+    people = persons(_t(spark, folder, "shop_customers", ordinal=True))
+    return people.select("id_customer", F.col("customer_zip_code_prefix").cast("int")
+                         .alias("customer_zip_code_prefix"), "customer_city", "customer_state")
 
 
 def fct_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,7 +302,7 @@ def fact_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the ten tables, by group, from one build."""
-    s = star(spark, folder)
+    s = star(spark, folder, materialize=True)
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(TABLES[name].group).alias("table_group"), F.lit(name).alias("table_name"), "rows")
         for name, df in s.tables.items()]
@@ -328,12 +343,12 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Declared NOT NULL, text length and INT range rules over the ten built tables."""
-    return K.column_contract_report(star(spark, folder).tables)
+    return K.column_contract_report(star(spark, folder, materialize=True).tables)
 
 
 def split_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Whether sales ids and date ids each form exactly 1..N across their split tables."""
-    s = star(spark, folder)
+    s = star(spark, folder, materialize=True)
     sales = K.key_family_invariant("sales", [s.fct_sales(), s.sales_without_payment(),
                                              s.sales_without_product()])
     dates = K.key_family_invariant("dates", [s.dim_order_dates(), s.dates_without_sales()])
@@ -345,24 +360,25 @@ def split_invariants(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the ten built tables into an empty target (a fresh folder when none is given)."""
     target = target or scratch_path(spark, "warehouse")
-    return load_warehouse(spark, star(spark, folder).tables, target)
+    return load_warehouse(spark, star(spark, folder, materialize=True).tables, target,
+                          stage=False)
 
 
 def warehouse_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load twice into one target and report the second run, which must change nothing."""
     target = target or scratch_path(spark, "warehouse")
-    tables = star(spark, folder).tables
-    load_warehouse(spark, tables, target)
-    return load_warehouse(spark, tables, target)
+    tables = star(spark, folder, materialize=True).tables
+    load_warehouse(spark, tables, target, stage=False)
+    return load_warehouse(spark, tables, target, stage=False)
 
 
 def warehouse_load_restart(spark: SparkSession, folder: str, target: str | None = None
                            ) -> DataFrame:
     """A load stopped after four tables, then run again in full; reports the second run."""
     target = target or scratch_path(spark, "warehouse")
-    tables = star(spark, folder).tables
-    load_warehouse(spark, tables, target, stop_after=4)
-    return load_warehouse(spark, tables, target)
+    tables = star(spark, folder, materialize=True).tables
+    load_warehouse(spark, tables, target, stop_after=4, stage=False)
+    return load_warehouse(spark, tables, target, stage=False)
 
 
 # ------------------------------------------------------------------- reports

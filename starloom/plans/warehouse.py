@@ -35,6 +35,7 @@ from ..operators.keys import (
     positional_key,
     running_total,
 )
+from ..session import checkpoint_root
 from ..sources.tables import ORD, ShopSources
 from .schema import LOAD_ORDER, TABLES
 
@@ -216,9 +217,10 @@ SALES_COLUMNS = list(TABLES["fct_sales"].column_names)
 
 @dataclass
 class StarSchema:
-    """All intermediates and the ten tables of one build, as lazy DataFrames."""
+    """All intermediates and the ten tables of one build, as DataFrames."""
 
-    orders_keyed: DataFrame
+    orders_base: DataFrame
+    orders_dated: DataFrame
     products_keyed: DataFrame
     products_unnamed: DataFrame
     payment_types: DataFrame
@@ -247,10 +249,10 @@ class StarSchema:
             .alias("customer_zip_code_prefix"), "customer_city", "customer_state")
 
     def dim_order_dates(self) -> DataFrame:
-        return self.orders_keyed.select(*TABLES["dim_order_dates"].column_names)
+        return self.orders_dated.select(*TABLES["dim_order_dates"].column_names)
 
     def dim_orders(self) -> DataFrame:
-        return self.orders_keyed.select("id_order", "order_status")
+        return self.orders_base.select("id_order", "order_status")
 
     def dim_products(self) -> DataFrame:
         return self.products_keyed.select(*TABLES["dim_products"].column_names)
@@ -290,12 +292,22 @@ class StarSchema:
         return self.combinations.drop("_has_payment", "_has_product")
 
 
-def build_star_schema(src: ShopSources, validate: bool = True) -> StarSchema:
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool = False
+                      ) -> StarSchema:
     """Plan the ten tables over one shared set of keys.
 
-    With ``validate`` the orders and products are checked first (two small aggregate jobs);
-    everything else stays lazy.
+    With ``validate`` the orders and products are checked first (two small aggregate jobs).
+    With ``materialize`` every keyed intermediate, and then the sales combinations, are
+    checkpointed once, so a run that reads all ten tables (a load, a report over all of them)
+    computes each key once instead of once per table; without it everything stays lazy.
     """
+    keep = _checkpointed if materialize else (lambda df: df)
     orders = src.orders.select("order_id", "customer_id", "order_status",
                                "order_purchase_timestamp", ORD)
     products = src.products
@@ -303,22 +315,25 @@ def build_star_schema(src: ShopSources, validate: bool = True) -> StarSchema:
         validate_orders(orders)
         validate_products(products)
 
-    dated, empty_days = order_dates(orders)
     # The orders ordinal is dense (all rows, unique ids), so id_order is simply _ord + 1.
-    orders_keyed = dated.withColumn("id_order", (F.col(ORD) + 1).cast("long"))
+    orders_base = orders.withColumn("id_order", (F.col(ORD) + 1).cast("long"))
+    dated, empty_days = order_dates(orders_base)
+    dated, empty_days = keep(dated), keep(empty_days)
 
     products_keyed, products_unnamed = products_split(products)
-    pay_types = payment_types(src.payments)
-    people = persons(src.customers)
+    products_keyed, products_unnamed = keep(products_keyed), keep(products_unnamed)
+    pay_types = keep(payment_types(src.payments))
+    people = keep(persons(src.customers))
     customer_keys = (src.customers.select("customer_id", "customer_unique_id")
                      .join(people.select(F.col("customer_unique_id").alias("_uid"),
                                          "id_customer"),
                            F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
                      .drop("_uid"))
-    combos = sales_combinations(orders_keyed, customer_keys, src.payments, pay_types,
-                                src.items, products_keyed, src.reviews)
+    combos = keep(sales_combinations(dated, customer_keys, src.payments, pay_types,
+                                     src.items, products_keyed, src.reviews))
     return StarSchema(
-        orders_keyed=orders_keyed,
+        orders_base=orders_base,
+        orders_dated=dated,
         products_keyed=products_keyed,
         products_unnamed=products_unnamed,
         payment_types=pay_types,

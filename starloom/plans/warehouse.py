@@ -35,7 +35,7 @@ from ..operators.keys import (
     positional_key,
     running_total,
 )
-from ..session import checkpoint_root
+from ..session import stage_table
 from ..sources.tables import ORD, ShopSources
 from .schema import LOAD_ORDER, TABLES
 
@@ -292,10 +292,9 @@ class StarSchema:
         return self.combinations.drop("_has_payment", "_has_product")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _staged(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage_table(df, "star")
 
 
 def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool = False
@@ -304,10 +303,11 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
 
     With ``validate`` the orders and products are checked first (two small aggregate jobs).
     With ``materialize`` every keyed intermediate, and then the sales combinations, are
-    checkpointed once, so a run that reads all ten tables (a load, a report over all of them)
-    computes each key once instead of once per table; without it everything stays lazy.
+    written once as Parquet below the checkpoint folder, so a run that reads all ten tables
+    (a load, a report over all of them) computes each key once instead of once per table;
+    without it everything stays lazy.
     """
-    keep = _checkpointed if materialize else (lambda df: df)
+    keep = _staged if materialize else (lambda df: df)
     orders = src.orders.select("order_id", "customer_id", "order_status",
                                "order_purchase_timestamp", ORD)
     products = src.products

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on. AQE re-plans joins from runtime sizes (broadcasting only
 # sides that actually turned out small) and splits skewed shuffle partitions.
@@ -52,3 +52,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the shared checkpoint folder (not created here)."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared checkpoint folder; read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` only once (a reliable RDD
+    checkpoint recomputes its input unless it was cached), stores it columnar and compressed,
+    and later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates as D
 from ..operators import cleaning as C
-from ..operators.joins import equi_join, key_lookup, projected_join
+from ..operators import joins as JN
 from ..operators.keys import guarded_positional_key, positional_key
 from ..session import scratch_path
 from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_table
@@ -203,27 +203,27 @@ def calendar_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------- joins
 
-def equi_join_orders_customers(spark: SparkSession, folder: str) -> DataFrame:
+def equi_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with its customer record (left outer, null keys match)."""
-    return equi_join(_t(spark, folder, "shop_orders"), _t(spark, folder, "shop_customers"),
-                     "customer_id", "left")
+    return JN.equi_join(_t(spark, folder, "shop_orders"), _t(spark, folder, "shop_customers"),
+                        "customer_id", "left")
 
 
-def projected_join_products_items(spark: SparkSession, folder: str) -> DataFrame:
+def projected_join(spark: SparkSession, folder: str) -> DataFrame:
     """Categorised products with the order, price and freight of each unit sold."""
     products = _t(spark, folder, "shop_products", ordinal=True)
     validate_products(products)
     left = products_split(products)[0].select("id_product", "product_id")
-    joined = projected_join(left, _t(spark, folder, "shop_order_items"), "product_id", "left",
-                            ["product_id", "order_id", "price", "freight_value"])
+    joined = JN.projected_join(left, _t(spark, folder, "shop_order_items"), "product_id",
+                               "left", ["product_id", "order_id", "price", "freight_value"])
     return joined.select("id_product", "product_id", "order_id", "price", "freight_value")
 
 
 def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer record with its person's id_customer."""
     customers = _t(spark, folder, "shop_customers", ordinal=True)
-    return key_lookup(customers.select("customer_id", "customer_unique_id"), persons(customers),
-                      "customer_unique_id", "id_customer")
+    return JN.key_lookup(customers.select("customer_id", "customer_unique_id"),
+                         persons(customers), "customer_unique_id", "id_customer")
 
 
 # ------------------------------------------------------------------- the warehouse

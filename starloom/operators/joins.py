@@ -18,8 +18,15 @@ JOIN_TYPES = {"left", "right", "inner", "outer", "full", "left_outer", "right_ou
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
-              null_safe: bool = True, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Join on one shared column; columns: key, other left columns, other right columns."""
+              null_safe: bool = True, suffixes: tuple[str, str] = ("_x", "_y"),
+              right_skewed: bool = False) -> DataFrame:
+    """Join on one shared column; columns: key, other left columns, other right columns.
+
+    ``right_skewed`` plans a left join as (inner join) UNION ALL (left anti join, padded with
+    nulls). Adaptive execution can split a skewed partition of either side of an inner join
+    but only the preserved side of an outer join, so this form keeps a hot key of the right
+    side from landing in one task.
+    """
     if how not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {how!r}; use one of {sorted(JOIN_TYPES)}")
     for side, df in (("left", left), ("right", right)):
@@ -35,7 +42,13 @@ def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
     lt, rt = left.select(*lsel), right.select(*rsel)
     cond = lt["_jl_key"].eqNullSafe(rt["_jr_key"]) if null_safe else (
         lt["_jl_key"] == rt["_jr_key"])
-    joined = lt.join(rt, cond, how)
+    if right_skewed and how in ("left", "left_outer"):
+        matched = lt.join(rt, cond, "inner")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rt.schema.fields]
+        unmatched = lt.join(rt, cond, "left_anti").select(*lt.columns, *nulls)
+        joined = matched.select(*lt.columns, *rt.columns).unionByName(unmatched)
+    else:
+        joined = lt.join(rt, cond, how)
     if how in ("right", "right_outer"):
         key = F.col("_jr_key")
     elif how in ("inner", "left", "left_outer"):
@@ -48,15 +61,15 @@ def equi_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
 
 
 def projected_join(left: DataFrame, right: DataFrame, on: str, how: str = "left",
-                   right_columns: Sequence[str] | None = None, null_safe: bool = True
-                   ) -> DataFrame:
+                   right_columns: Sequence[str] | None = None, null_safe: bool = True,
+                   right_skewed: bool = False) -> DataFrame:
     """:func:`equi_join` taking only ``right_columns`` (which must hold ``on``) from the right."""
     if right_columns:
         cols = list(right_columns)
         if on not in cols:
             raise ValueError(f"the right-side column list must hold the join column {on!r}")
         right = right.select(*cols)
-    return equi_join(left, right, on, how, null_safe=null_safe)
+    return equi_join(left, right, on, how, null_safe=null_safe, right_skewed=right_skewed)
 
 
 def key_lookup(rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str,

@@ -214,8 +214,10 @@ def projected_join(spark: SparkSession, folder: str) -> DataFrame:
     products = _t(spark, folder, "shop_products", ordinal=True)
     validate_products(products)
     left = products_split(products)[0].select("id_product", "product_id")
+    # One product sells far more than the rest, so the items side is planned as splittable.
     joined = JN.projected_join(left, _t(spark, folder, "shop_order_items"), "product_id",
-                               "left", ["product_id", "order_id", "price", "freight_value"])
+                               "left", ["product_id", "order_id", "price", "freight_value"],
+                               right_skewed=True)
     return joined.select("id_product", "product_id", "order_id", "price", "freight_value")
 
 

@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 from ..functions.dates import time_of_day, year_bounds
 from ..operators.cleaning import fill_zero_int
 from ..operators.keys import (
+    BLOCK_ROWS,
     DuplicateKeyError,
     MissingValueError,
     positional_key,
+    rank_within,
     running_total,
 )
 from ..session import stage_table
@@ -149,10 +151,32 @@ def _with_date_parts(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- fact
 
-def _indexed(df: DataFrame, idx: str, order: list[str]) -> DataFrame:
-    """0-based index of each row inside its order along ``order``."""
-    w = Window.partitionBy("order_id").orderBy(*order)
-    return df.withColumn(idx, F.row_number().over(w) - 1)
+def _indexed(df: DataFrame, idx: str, order: list[str], largest_order: int,
+             block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """0-based index of each row inside its order along ``order`` (last: a unique position).
+
+    ``largest_order`` is the most rows any order has (measured). Up to ``block_rows`` a plain
+    window per order is cheapest; beyond it the rank is computed in bounded blocks so that a
+    huge order is spread over many tasks instead of one.
+    """
+    if largest_order <= block_rows:
+        w = Window.partitionBy("order_id").orderBy(*order)
+        return df.withColumn(idx, F.row_number().over(w) - 1)
+    prefix = order[0] if len(order) == 2 else None
+    return rank_within(df, idx, ["order_id"], order[-1], prefix=prefix, block_rows=block_rows)
+
+
+def _padded(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """``rows`` plus one all-null member for each order that has none of them.
+
+    With every order present on both sides, the fan-out joins can be inner joins, whose
+    skewed partitions adaptive execution splits on either side (an outer join only allows
+    splitting its preserved side, which here is one row per order).
+    """
+    missing = orders.select("order_id").join(rows.select("order_id"), "order_id", "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+             if f.name != "order_id"]
+    return rows.unionByName(missing.select("order_id", *nulls))
 
 
 def _per_order(df: DataFrame, name: str) -> DataFrame:
@@ -161,7 +185,8 @@ def _per_order(df: DataFrame, name: str) -> DataFrame:
 
 def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
                        payments: DataFrame, pay_types: DataFrame, items: DataFrame,
-                       products_keyed: DataFrame, reviews: DataFrame) -> DataFrame:
+                       products_keyed: DataFrame, reviews: DataFrame,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All order x payment x item x review combinations with natural and surrogate keys.
 
     ``orders_keyed``: order_id, customer_id, id_order, orders_date_id, ``_ord``.
@@ -174,16 +199,23 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
            .join(pay_types.select(F.col("payment_type").alias("_pt"), "payment_type_id"),
                  F.col("payment_type").eqNullSafe(F.col("_pt")), "left")
            .drop("_pt", "payment_type"))
-    pay = _indexed(pay, "_p_idx", [ORD]).drop(ORD)
     itm = (items.select("order_id", "product_id", "price", "freight_value", ORD)
            .join(products_keyed.select("product_id", "id_product"), "product_id", "inner"))
-    itm = _indexed(itm, "_i_idx", ["id_product", ORD]).drop(ORD)
-    rev = _indexed(reviews.select("order_id", "review_score", ORD), "_r_idx", [ORD]).drop(ORD)
+    n_pay, n_item = _per_order(payments, "_n_pay"), _per_order(itm, "_n_item")
+    n_rev = _per_order(reviews, "_n_rev")
+    largest = (n_pay.select(F.col("_n_pay").alias("n"))
+               .unionByName(n_item.select(F.col("_n_item").alias("n")))
+               .unionByName(n_rev.select(F.col("_n_rev").alias("n")))
+               .agg(F.max("n")).first()[0] or 0)
+    pay = _indexed(pay, "_p_idx", [ORD], largest, block_rows).drop(ORD)
+    itm = _indexed(itm, "_i_idx", ["id_product", ORD], largest, block_rows).drop(ORD)
+    rev = _indexed(reviews.select("order_id", "review_score", ORD), "_r_idx", [ORD], largest,
+                   block_rows).drop(ORD)
 
     counts = (orders_keyed
-              .join(_per_order(payments, "_n_pay"), "order_id", "left")
-              .join(_per_order(itm, "_n_item"), "order_id", "left")
-              .join(_per_order(reviews, "_n_rev"), "order_id", "left")
+              .join(n_pay, "order_id", "left")
+              .join(n_item, "order_id", "left")
+              .join(n_rev, "order_id", "left")
               .na.fill(0, ["_n_pay", "_n_item", "_n_rev"]))
     i1 = F.greatest(F.col("_n_item"), F.lit(1))
     r1 = F.greatest(F.col("_n_rev"), F.lit(1))
@@ -195,9 +227,9 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
     with_cust = based.join(cust, F.col("customer_id").eqNullSafe(F.col("_cid")), "left")
 
     combos = (with_cust
-              .join(pay, "order_id", "left")
-              .join(itm, "order_id", "left")
-              .join(rev, "order_id", "left"))
+              .join(_padded(pay, orders_keyed), "order_id")
+              .join(_padded(itm, orders_keyed), "order_id")
+              .join(_padded(rev, orders_keyed), "order_id"))
     offset = ((F.coalesce("_p_idx", F.lit(0)) * i1 + F.coalesce("_i_idx", F.lit(0))) * r1
               + F.coalesce("_r_idx", F.lit(0)))
     return combos.select(
@@ -297,8 +329,8 @@ def _staged(df: DataFrame) -> DataFrame:
     return stage_table(df, "star")
 
 
-def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool = False
-                      ) -> StarSchema:
+def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool = False,
+                      block_rows: int = BLOCK_ROWS) -> StarSchema:
     """Plan the ten tables over one shared set of keys.
 
     With ``validate`` the orders and products are checked first (two small aggregate jobs).
@@ -330,7 +362,7 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
                            F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
                      .drop("_uid"))
     combos = keep(sales_combinations(dated, customer_keys, src.payments, pay_types,
-                                     src.items, products_keyed, src.reviews))
+                                     src.items, products_keyed, src.reviews, block_rows))
     return StarSchema(
         orders_base=orders_base,
         orders_dated=dated,

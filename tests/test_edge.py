@@ -95,3 +95,15 @@ def test_keys_do_not_depend_on_partitioning(spark):
         for name in ("fct_sales", "dim_order_dates", "dim_customers", "dim_products",
                      "dim_order_payments"):
             assert rows(star.table(name)) == rows(base.table(name)), (parts, name)
+
+
+def test_block_wise_order_indexes_equal_windows(spark):
+    """Forcing the bounded path (orders larger than a block) gives the same sales keys."""
+    items = ITEMS + [("o1", "pZ", 70.0, 8.5), ("o1", "pA", 30.0, 5.0), ("o1", "pU", 1.0, 1.0)]
+    reviews = REVIEWS + [("o1", 4), ("o1", 3)]
+    plain = build_star_schema(sources(spark, items=items, reviews=reviews))
+    blocked = build_star_schema(sources(spark, items=items, reviews=reviews), block_rows=2)
+    for name in ("fct_sales", "sales_without_payment", "sales_without_product"):
+        assert rows(blocked.table(name)) == rows(plain.table(name)), name
+    ids = sorted(r.id_sales for r in blocked.fact_join().collect())
+    assert ids == list(range(1, len(ids) + 1))

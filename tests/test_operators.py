@@ -84,6 +84,8 @@ def test_equi_join_matches_null_keys_and_suffixes(spark):
     outer = equi_join(left, right, "k", "outer").collect()
     assert sorted((r.k or "", r.v_x or 0, r.v_y or 0) for r in outer) == [
         ("", 2, 20), ("k1", 1, 10), ("k2", 0, 30), ("k3", 3, 0)]
+    split = equi_join(left, right, "k", "left", right_skewed=True)
+    assert sorted(split.collect(), key=lambda r: r.v_x) == got
     with pytest.raises(ValueError):
         projected_join(left, right, "k", "left", ["v"])
 

@@ -109,27 +109,34 @@ def persons(customers: DataFrame) -> DataFrame:
     return positional_key(flat, "id_customer")
 
 
-def order_dates(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int = 0
+                ) -> tuple[DataFrame, DataFrame]:
     """(orders with ``orders_date_id`` and date parts, empty calendar days with their ids).
 
-    Calendar: every day from 1 January of the first purchase year to 31 December of the
-    last. Per-day counts come from one aggregate; the calendar and its running slot totals are
-    one row per day. Orders are numbered inside their day along ``_ord`` in bounded blocks, so
-    one very busy day is still spread over many tasks.
+    Calendar: by default every day from 1 January of the first purchase year to 31 December
+    of the last (a given ``calendar`` of ``order_purchase_date`` rows replaces it). Each
+    calendar day holds its orders or one empty slot; days with orders outside the calendar
+    hold just their orders. Slots are numbered ``base + 1``.. by day, then extract order.
+
+    Per-day counts come from one aggregate; the calendar and its running slot totals are one
+    row per day. Orders are numbered inside their day along ``_ord`` in bounded blocks, so one
+    very busy day is still spread over many tasks.
     """
     ts = F.col("order_purchase_timestamp")
     dated = orders.withColumn("order_purchase_date", ts.cast("date"))
     per_day = dated.groupBy("order_purchase_date").agg(F.count(F.lit(1)).alias("_day_orders"))
-    bounds = year_bounds(per_day, "order_purchase_date")
-    calendar = bounds.filter(F.col("min_year").isNotNull()).select(F.explode(F.sequence(
-        F.make_date("min_year", F.lit(1), F.lit(1)), F.make_date("max_year", F.lit(12), F.lit(31)),
-        F.expr("INTERVAL 1 DAY"))).alias("order_purchase_date"))
-    slots = calendar.join(per_day, "order_purchase_date", "left")
+    if calendar is None:
+        bounds = year_bounds(per_day, "order_purchase_date")
+        calendar = bounds.filter(F.col("min_year").isNotNull()).select(F.explode(F.sequence(
+            F.make_date("min_year", F.lit(1), F.lit(1)),
+            F.make_date("max_year", F.lit(12), F.lit(31)),
+            F.expr("INTERVAL 1 DAY"))).alias("order_purchase_date"))
+    slots = calendar.join(per_day, "order_purchase_date", "full")
     earlier = Window.orderBy("order_purchase_date").rowsBetween(Window.unboundedPreceding, -1)
     slot_count = F.greatest(F.coalesce(F.col("_day_orders"), F.lit(0)), F.lit(1))
     day_base = slots.select(
         "order_purchase_date", "_day_orders",
-        F.coalesce(F.sum(slot_count).over(earlier), F.lit(0)).alias("_day_base"))
+        (F.coalesce(F.sum(slot_count).over(earlier), F.lit(0)) + F.lit(base)).alias("_day_base"))
 
     in_day = running_total(dated, "_in_day", ORD, partition_by=["order_purchase_date"])
     keyed = (in_day.join(day_base.select("order_purchase_date", "_day_base"),
@@ -186,13 +193,13 @@ def _per_order(df: DataFrame, name: str) -> DataFrame:
 def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
                        payments: DataFrame, pay_types: DataFrame, items: DataFrame,
                        products_keyed: DataFrame, reviews: DataFrame,
-                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = BLOCK_ROWS, first_id: int = 1) -> DataFrame:
     """All order x payment x item x review combinations with natural and surrogate keys.
 
     ``orders_keyed``: order_id, customer_id, id_order, orders_date_id, ``_ord``.
     ``customer_keys``: customer_id, customer_unique_id, id_customer.
     A kind an order lacks contributes one all-null member; rows of unknown orders and items
-    of unknown or uncategorised products drop out.
+    of unknown or uncategorised products drop out. ``id_sales`` starts at ``first_id``.
     """
     pay = (payments.select("order_id", "payment_type", "payment_installments", "payment_value",
                            ORD)
@@ -233,7 +240,7 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
     offset = ((F.coalesce("_p_idx", F.lit(0)) * i1 + F.coalesce("_i_idx", F.lit(0))) * r1
               + F.coalesce("_r_idx", F.lit(0)))
     return combos.select(
-        (F.col("_base") + offset + 1).cast("long").alias("id_sales"),
+        (F.col("_base") + offset + 1 + F.lit(first_id - 1)).cast("long").alias("id_sales"),
         "order_id", "customer_id", "customer_unique_id", "id_order", "id_customer",
         "orders_date_id", "payment_type_id", "payment_value", "payment_installments",
         "product_id", "price", "freight_value", "id_product", "review_score",

@@ -193,13 +193,16 @@ def _per_order(df: DataFrame, name: str) -> DataFrame:
 def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
                        payments: DataFrame, pay_types: DataFrame, items: DataFrame,
                        products_keyed: DataFrame, reviews: DataFrame,
-                       block_rows: int = BLOCK_ROWS, first_id: int = 1) -> DataFrame:
+                       block_rows: int = BLOCK_ROWS, first_id: int = 1,
+                       order_rows: DataFrame | None = None) -> DataFrame:
     """All order x payment x item x review combinations with natural and surrogate keys.
 
     ``orders_keyed``: order_id, customer_id, id_order, orders_date_id, ``_ord``.
     ``customer_keys``: customer_id, customer_unique_id, id_customer.
     A kind an order lacks contributes one all-null member; rows of unknown orders and items
     of unknown or uncategorised products drop out. ``id_sales`` starts at ``first_id``.
+    ``order_rows`` (the orders' ``order_id`` and ``_ord`` read directly from the source) saves
+    recomputing the keyed orders where only ids and positions are needed.
     """
     pay = (payments.select("order_id", "payment_type", "payment_installments", "payment_value",
                            ORD)
@@ -210,16 +213,21 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
            .join(products_keyed.select("product_id", "id_product"), "product_id", "inner"))
     n_pay, n_item = _per_order(payments, "_n_pay"), _per_order(itm, "_n_item")
     n_rev = _per_order(reviews, "_n_rev")
-    largest = (n_pay.select(F.col("_n_pay").alias("n"))
-               .unionByName(n_item.select(F.col("_n_item").alias("n")))
-               .unionByName(n_rev.select(F.col("_n_rev").alias("n")))
+    # The most payment, item and review rows any one order has together (an upper bound for
+    # each kind), from the raw tables in one aggregate job.
+    largest = (payments.select("order_id").unionByName(items.select("order_id"))
+               .unionByName(reviews.select("order_id"))
+               .groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
                .agg(F.max("n")).first()[0] or 0)
     pay = _indexed(pay, "_p_idx", [ORD], largest, block_rows).drop(ORD)
     itm = _indexed(itm, "_i_idx", ["id_product", ORD], largest, block_rows).drop(ORD)
     rev = _indexed(reviews.select("order_id", "review_score", ORD), "_r_idx", [ORD], largest,
                    block_rows).drop(ORD)
 
-    counts = (orders_keyed
+    # Fan-out and run starts are computed on the bare (order_id, _ord) rows: a running total
+    # reads its input twice, and the keyed orders carry the whole date-key plan.
+    rows = orders_keyed.select("order_id", ORD) if order_rows is None else order_rows
+    counts = (rows
               .join(n_pay, "order_id", "left")
               .join(n_item, "order_id", "left")
               .join(n_rev, "order_id", "left")
@@ -227,16 +235,18 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
     i1 = F.greatest(F.col("_n_item"), F.lit(1))
     r1 = F.greatest(F.col("_n_rev"), F.lit(1))
     fanout = F.greatest(F.col("_n_pay"), F.lit(1)) * i1 * r1
-    based = running_total(counts, "_base", ORD, weight=fanout, inclusive=False)
+    runs = running_total(counts, "_base", ORD, weight=fanout, inclusive=False).drop(ORD)
+    based = orders_keyed.join(runs, "order_id")
 
     cust = customer_keys.select(F.col("customer_id").alias("_cid"), "customer_unique_id",
                                 "id_customer")
     with_cust = based.join(cust, F.col("customer_id").eqNullSafe(F.col("_cid")), "left")
 
+    # The anti joins need only the order ids, not the keyed orders and their date keys.
     combos = (with_cust
-              .join(_padded(pay, orders_keyed), "order_id")
-              .join(_padded(itm, orders_keyed), "order_id")
-              .join(_padded(rev, orders_keyed), "order_id"))
+              .join(_padded(pay, rows), "order_id")
+              .join(_padded(itm, rows), "order_id")
+              .join(_padded(rev, rows), "order_id"))
     offset = ((F.coalesce("_p_idx", F.lit(0)) * i1 + F.coalesce("_i_idx", F.lit(0))) * r1
               + F.coalesce("_r_idx", F.lit(0)))
     return combos.select(
@@ -369,7 +379,8 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
                            F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
                      .drop("_uid"))
     combos = keep(sales_combinations(dated, customer_keys, src.payments, pay_types,
-                                     src.items, products_keyed, src.reviews, block_rows))
+                                     src.items, products_keyed, src.reviews, block_rows,
+                                     order_rows=orders.select("order_id", ORD)))
     return StarSchema(
         orders_base=orders_base,
         orders_dated=dated,

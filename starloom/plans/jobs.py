@@ -19,7 +19,7 @@ from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_tabl
 from . import checks as K
 from . import reports as R
 from .load import load_warehouse
-from .schema import LOAD_ORDER, TABLES
+from .schema import TABLES
 from .warehouse import (
     build_star_schema,
     order_dates,
@@ -91,22 +91,22 @@ DUPLICATE_KEYS = (
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows beyond the first per natural key value, for the main natural keys."""
     parts = [C.duplicate_count(_t(spark, folder, t), t, k) for t, k in DUPLICATE_KEYS]
-    return K._union_all(parts)
+    return K.union_all(parts)
 
 
 def any_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each column of the six extract tables holds a missing value."""
-    return K._union_all([C.any_missing(_t(spark, folder, t), t) for t in SHOP_TABLES])
+    return K.union_all([C.any_missing(_t(spark, folder, t), t) for t in SHOP_TABLES])
 
 
 def source_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and missing values per column of the six extract tables."""
-    return K._union_all([C.null_profile(_t(spark, folder, t), t) for t in SHOP_TABLES])
+    return K.union_all([C.null_profile(_t(spark, folder, t), t) for t in SHOP_TABLES])
 
 
 def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that are exact copies of another row, per extract table."""
-    return K._union_all([C.repeated_rows(_t(spark, folder, t), t) for t in SHOP_TABLES])
+    return K.union_all([C.repeated_rows(_t(spark, folder, t), t) for t in SHOP_TABLES])
 
 
 def distinct_first_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +308,7 @@ def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(TABLES[name].group).alias("table_group"), F.lit(name).alias("table_name"), "rows")
         for name, df in s.tables.items()]
-    return K._union_all(parts)
+    return K.union_all(parts)
 
 
 # ------------------------------------------------------------------- checks
@@ -331,13 +331,13 @@ FOREIGN_KEYS = (
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated values of each extract table's declared key."""
-    return K._union_all([K.primary_key_violations(_t(spark, folder, t), k, t)
+    return K.union_all([K.primary_key_violations(_t(spark, folder, t), k, t)
                          for t, k in PRIMARY_KEYS])
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null references without a parent row: orphan items, payments, reviews, orders."""
-    return K._union_all([
+    return K.union_all([
         K.foreign_key_violations(_t(spark, folder, child), col, _t(spark, folder, parent),
                                  pcol, child)
         for child, col, parent, pcol in FOREIGN_KEYS])
@@ -446,5 +446,3 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
     return R.approx_price_quantiles_by_category(_t(spark, folder, "shop_order_items"),
                                                 _t(spark, folder, "shop_products"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["LOAD_ORDER"]

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on. AQE re-plans joins from runtime sizes (broadcasting only
 # sides that actually turned out small) and splits skewed shuffle partitions.
+# Shuffle partitions are left to the cluster: set spark.sql.shuffle.partitions to about the
+# largest shuffle's bytes / 128 MB and let AQE coalesce the small stages toward the advisory
+# size below, so reducers stay well inside executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -44,6 +44,16 @@ def strict_parse_timestamp(df: DataFrame, column: str, fmt: str = "yyyy-MM-dd HH
     return df.withColumn(column, checked)
 
 
+def required(column: str) -> Column:
+    """``column`` itself, failing the query with a message naming it where it is null.
+
+    The check runs inside the query's own pass, so no separate counting job is needed.
+    """
+    c = F.col(column)
+    return F.when(c.isNull(), F.raise_error(F.lit(f"column {column} holds a missing value"))
+                  ).otherwise(c)
+
+
 def time_of_day(c: str | Column) -> Column:
     """``HH:mm:ss`` of a zone-less timestamp, with a fraction only when it has one."""
     return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 12, 15)

@@ -173,11 +173,8 @@ def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_date_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: purchase timestamp, date, time of day, day, month and year."""
-    orders = _t(spark, folder, "shop_orders")
-    nulls = orders.filter(F.col("order_purchase_timestamp").isNull()).count()
-    if nulls:
-        from ..operators.keys import MissingValueError
-        raise MissingValueError("order_purchase_timestamp", nulls, "orders")
+    orders = _t(spark, folder, "shop_orders").withColumn(
+        "order_purchase_timestamp", D.required("order_purchase_timestamp"))
     out = D.split_timestamp(orders, "order_purchase_timestamp", "order_purchase_date",
                             "order_purchase_time", "order_purchase_day", "order_purchase_month",
                             "order_purchase_year")

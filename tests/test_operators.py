@@ -127,3 +127,10 @@ def test_date_range_and_calendar(spark):
     assert D.full_year_calendar(ts.limit(0), "t").count() == 0
     yb = D.year_bounds(ts.limit(0), "t").first()
     assert (yb.min_year, yb.max_year) == (None, None)
+
+
+def test_required_column_fails_naming_it(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, s string")
+    assert [r.s for r in df.filter("id = 1").select(D.required("s").alias("s")).collect()] == ["a"]
+    with pytest.raises(Exception, match="column s holds a missing value"):
+        df.select(D.required("s")).collect()

@@ -107,3 +107,16 @@ def test_block_wise_order_indexes_equal_windows(spark):
         assert rows(blocked.table(name)) == rows(plain.table(name)), name
     ids = sorted(r.id_sales for r in blocked.fact_join().collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_column_contract_counts_injected_violations(spark):
+    from starloom.plans.checks import column_contract_report
+    products = [(PRODUCTS[0][0], "x" * 61, *PRODUCTS[0][2:])] + PRODUCTS[1:]
+    pays = PAYMENTS + [("o6", None, 1, 1.0)]
+    star = build_star_schema(sources(spark, products=products, payments=pays))
+    got = {(r.table_name, r.column_name, r.rule): r.violations
+           for r in column_contract_report(star.tables).collect()}
+    assert got[("dim_products", "product_category_name", "max_length")] == 1
+    assert got[("dim_order_payments", "payment_type", "not_null")] == 1
+    assert got[("dim_orders", "order_status", "not_null")] == 0
+    assert sum(got.values()) == 2

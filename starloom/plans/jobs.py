@@ -227,7 +227,7 @@ def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------- the warehouse
 
-def star(spark: SparkSession, folder: str, materialize: bool = False):
+def _star(spark: SparkSession, folder: str, materialize: bool = False):
     """The star schema of the extract in ``folder`` (validated first)."""
     return build_star_schema(read_shop_sources(spark, folder), materialize=materialize)
 
@@ -284,24 +284,24 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).fct_sales()
+    return _star(spark, folder).fct_sales()
 
 
 def sales_without_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).sales_without_payment()
+    return _star(spark, folder).sales_without_payment()
 
 
 def sales_without_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).sales_without_product()
+    return _star(spark, folder).sales_without_product()
 
 
 def fact_join(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).fact_join()
+    return _star(spark, folder).fact_join()
 
 
 def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the ten tables, by group, from one build."""
-    s = star(spark, folder, materialize=True)
+    s = _star(spark, folder, materialize=True)
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(TABLES[name].group).alias("table_group"), F.lit(name).alias("table_name"), "rows")
         for name, df in s.tables.items()]
@@ -342,12 +342,12 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Declared NOT NULL, text length and INT range rules over the ten built tables."""
-    return K.column_contract_report(star(spark, folder, materialize=True).tables)
+    return K.column_contract_report(_star(spark, folder, materialize=True).tables)
 
 
 def split_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Whether sales ids and date ids each form exactly 1..N across their split tables."""
-    s = star(spark, folder, materialize=True)
+    s = _star(spark, folder, materialize=True)
     sales = K.key_family_invariant("sales", [s.fct_sales(), s.sales_without_payment(),
                                              s.sales_without_product()])
     dates = K.key_family_invariant("dates", [s.dim_order_dates(), s.dates_without_sales()])
@@ -359,14 +359,14 @@ def split_invariants(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the ten built tables into an empty target (a fresh folder when none is given)."""
     target = target or scratch_path(spark, "warehouse")
-    return load_warehouse(spark, star(spark, folder, materialize=True).tables, target,
+    return load_warehouse(spark, _star(spark, folder, materialize=True).tables, target,
                           stage=False)
 
 
 def warehouse_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load twice into one target and report the second run, which must change nothing."""
     target = target or scratch_path(spark, "warehouse")
-    tables = star(spark, folder, materialize=True).tables
+    tables = _star(spark, folder, materialize=True).tables
     load_warehouse(spark, tables, target, stage=False)
     return load_warehouse(spark, tables, target, stage=False)
 
@@ -375,7 +375,7 @@ def warehouse_load_restart(spark: SparkSession, folder: str, target: str | None
                            ) -> DataFrame:
     """A load stopped after four tables, then run again in full; reports the second run."""
     target = target or scratch_path(spark, "warehouse")
-    tables = star(spark, folder, materialize=True).tables
+    tables = _star(spark, folder, materialize=True).tables
     load_warehouse(spark, tables, target, stop_after=4, stage=False)
     return load_warehouse(spark, tables, target, stage=False)
 

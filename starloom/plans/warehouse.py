@@ -48,34 +48,55 @@ PRODUCT_DROPPED = ("product_name_lenght", "product_description_lenght", "product
 
 # --------------------------------------------------------------------------- validation
 
+def _order_stats(orders: DataFrame) -> DataFrame:
+    per_key = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("order_purchase_timestamp").isNull()).alias("ts_nulls"))
+    return per_key.agg(
+        F.lit("orders").alias("t"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("dups"),
+        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("n"))), F.lit(0))
+        .cast("long").alias("id_nulls"),
+        F.coalesce(F.sum("ts_nulls"), F.lit(0)).cast("long").alias("ts_nulls"))
+
+
+def _product_stats(products: DataFrame) -> DataFrame:
+    per_key = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(F.lit("products").alias("t"),
+                       F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("dups"),
+                       F.lit(0).cast("long").alias("id_nulls"),
+                       F.lit(0).cast("long").alias("ts_nulls"))
+
+
+def _raise_on(stats: dict[str, dict]) -> None:
+    o, p = stats.get("orders"), stats.get("products")
+    if o and o["id_nulls"]:
+        raise MissingValueError("order_id", int(o["id_nulls"]), "orders")
+    if o and o["dups"]:
+        raise DuplicateKeyError("order_id", int(o["dups"]), "orders")
+    if o and o["ts_nulls"]:
+        raise MissingValueError("order_purchase_timestamp", int(o["ts_nulls"]), "orders")
+    if p and p["dups"]:
+        raise DuplicateKeyError("product_id", int(p["dups"]), "products")
+
+
 def validate_orders(orders: DataFrame) -> None:
     """Fail, naming the column, on a null or repeated ``order_id`` or a null purchase time.
 
     One aggregate job: counts per ``order_id`` (partial aggregation first), then totals.
     """
-    per_key = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("order_purchase_timestamp").isNull()).alias("ts_nulls"))
-    stats = per_key.agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("dups"),
-        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("n"))), F.lit(0))
-        .alias("id_nulls"),
-        F.coalesce(F.sum("ts_nulls"), F.lit(0)).alias("ts_nulls"),
-    ).first()
-    if stats["id_nulls"]:
-        raise MissingValueError("order_id", int(stats["id_nulls"]), "orders")
-    if stats["dups"]:
-        raise DuplicateKeyError("order_id", int(stats["dups"]), "orders")
-    if stats["ts_nulls"]:
-        raise MissingValueError("order_purchase_timestamp", int(stats["ts_nulls"]), "orders")
+    _raise_on({"orders": _order_stats(orders).first().asDict()})
 
 
 def validate_products(products: DataFrame) -> None:
     """Fail, naming the column and the surplus, when ``product_id`` repeats."""
-    dups = (products.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("d")).first()["d"])
-    if dups:
-        raise DuplicateKeyError("product_id", int(dups), "products")
+    _raise_on({"products": _product_stats(products).first().asDict()})
+
+
+def validate_sources(orders: DataFrame, products: DataFrame) -> None:
+    """Both validations in one job (the two one-row aggregates unioned)."""
+    rows = _order_stats(orders).unionByName(_product_stats(products)).collect()
+    _raise_on({r["t"]: r.asDict() for r in rows})
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -361,8 +382,7 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
                                "order_purchase_timestamp", ORD)
     products = src.products
     if validate:
-        validate_orders(orders)
-        validate_products(products)
+        validate_sources(orders, products)
 
     # The orders ordinal is dense (all rows, unique ids), so id_order is simply _ord + 1.
     orders_base = orders.withColumn("id_order", (F.col(ORD) + 1).cast("long"))

@@ -372,10 +372,11 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
     """Plan the ten tables over one shared set of keys.
 
     With ``validate`` the orders and products are checked first (two small aggregate jobs).
-    With ``materialize`` every keyed intermediate, and then the sales combinations, are
-    written once as Parquet below the checkpoint folder, so a run that reads all ten tables
-    (a load, a report over all of them) computes each key once instead of once per table;
-    without it everything stays lazy.
+    With ``materialize`` the two expensive shared intermediates - orders with their date keys
+    and the sales combinations (which every sales table filters) - are written once as
+    Parquet below the checkpoint folder, so a run that reads all ten tables (a load, a report
+    over all of them) computes them once instead of once per table; the dimension keys are
+    deterministic and recomputed where needed. Without it everything stays lazy.
     """
     keep = _staged if materialize else (lambda df: df)
     orders = src.orders.select("order_id", "customer_id", "order_status",
@@ -387,12 +388,13 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
     # The orders ordinal is dense (all rows, unique ids), so id_order is simply _ord + 1.
     orders_base = orders.withColumn("id_order", (F.col(ORD) + 1).cast("long"))
     dated, empty_days = order_dates(orders_base)
-    dated, empty_days = keep(dated), keep(empty_days)
+    dated = keep(dated)
 
+    # Dimension keys are deterministic and cheap to recompute, so they stay lazy; the staged
+    # combinations below hold the only copy the fact tables read.
     products_keyed, products_unnamed = products_split(products)
-    products_keyed, products_unnamed = keep(products_keyed), keep(products_unnamed)
-    pay_types = keep(payment_types(src.payments))
-    people = keep(persons(src.customers))
+    pay_types = payment_types(src.payments)
+    people = persons(src.customers)
     customer_keys = (src.customers.select("customer_id", "customer_unique_id")
                      .join(people.select(F.col("customer_unique_id").alias("_uid"),
                                          "id_customer"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs, one ``sql/<job>.sql`` file per job.
+"""Expected-result SQL (DuckDB dialect) for the jobs, one ``sql/<job>.sql`` file per job.
 
 Each statement reads the extract tables as views named after them (``shop_orders`` and so
 on) and states what its job returns. Source order is the tables' row order, taken as

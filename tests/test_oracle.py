@@ -1,4 +1,4 @@
-"""Each job against its reference SQL on the sf0.01 extract."""
+"""Each job against its expected-result SQL on the sf0.01 extract."""
 
 from __future__ import annotations
 
@@ -25,6 +25,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, folder, con, name):
+def test_job_matches_expected_sql(spark, folder, con, name):
     ok, why = same_result(getattr(jobs, name)(spark, folder), con, ORACLE_SQL[name])
     assert ok, why

@@ -136,7 +136,7 @@ def incremental_load(spark: SparkSession, target: str, new: ShopSources) -> Data
     products = spark.read.parquet(key_map_location(target, "products"))
     combos = stage_table(sales_combinations(
         dated, customer_keys, new.payments, all_types, new.items, products, new.reviews,
-        first_id=(top["id_sales"] or 0) + 1, order_rows=orders.select("order_id", ORD)), "incr")
+        first_id=(top["id_sales"] or 0) + 1, order_rows=orders.select("order_id", "customer_id", ORD)), "incr")
 
     wh = read_warehouse(spark, target)
     star = StarSchema(

@@ -222,8 +222,8 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
     ``customer_keys``: customer_id, customer_unique_id, id_customer.
     A kind an order lacks contributes one all-null member; rows of unknown orders and items
     of unknown or uncategorised products drop out. ``id_sales`` starts at ``first_id``.
-    ``order_rows`` (the orders' ``order_id`` and ``_ord`` read directly from the source) saves
-    recomputing the keyed orders where only ids and positions are needed.
+    ``order_rows`` (the orders' ``order_id``, ``customer_id`` and ``_ord`` read directly from
+    the source) saves recomputing the keyed orders where only ids and positions are needed.
     """
     pay = (payments.select("order_id", "payment_type", "payment_installments", "payment_value",
                            ORD)
@@ -247,7 +247,7 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
 
     # Fan-out and run starts are computed on the bare (order_id, _ord) rows: a running total
     # reads its input twice, and the keyed orders carry the whole date-key plan.
-    rows = orders_keyed.select("order_id", ORD) if order_rows is None else order_rows
+    rows = (orders_keyed if order_rows is None else order_rows).select("order_id", ORD)
     counts = (rows
               .join(n_pay, "order_id", "left")
               .join(n_item, "order_id", "left")
@@ -259,9 +259,15 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
     runs = running_total(counts, "_base", ORD, weight=fanout, inclusive=False).drop(ORD)
     based = orders_keyed.join(runs, "order_id")
 
+    # Customer keys join the narrow (order_id, customer_id) rows, so only those move by
+    # customer_id; the wide keyed orders stay partitioned by order_id.
     cust = customer_keys.select(F.col("customer_id").alias("_cid"), "customer_unique_id",
                                 "id_customer")
-    with_cust = based.join(cust, F.col("customer_id").eqNullSafe(F.col("_cid")), "left")
+    order_cust = (orders_keyed.select("order_id", "customer_id") if order_rows is None
+                  else order_rows.select("order_id", "customer_id"))
+    order_cust = (order_cust.join(cust, F.col("customer_id").eqNullSafe(F.col("_cid")), "left")
+                  .drop("_cid", "customer_id"))
+    with_cust = based.join(order_cust, "order_id")
 
     # The anti joins need only the order ids, not the keyed orders and their date keys.
     combos = (with_cust
@@ -402,7 +408,7 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
                      .drop("_uid"))
     combos = keep(sales_combinations(dated, customer_keys, src.payments, pay_types,
                                      src.items, products_keyed, src.reviews, block_rows,
-                                     order_rows=orders.select("order_id", ORD)))
+                                     order_rows=orders.select("order_id", "customer_id", ORD)))
     return StarSchema(
         orders_base=orders_base,
         orders_dated=dated,

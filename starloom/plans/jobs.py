@@ -255,6 +255,7 @@ def dim_order_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders keyed along the full-year calendar, with purchase date, parts and time."""
     src = read_shop_sources(spark, folder)
     orders = src.orders.select("order_id", "order_purchase_timestamp", ORD)
     validate_orders(orders)
@@ -263,6 +264,7 @@ def dim_order_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dates_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days without orders, keyed in the same sequence as the order dates."""
     src = read_shop_sources(spark, folder)
     orders = src.orders.select("order_id", "order_purchase_timestamp", ORD)
     validate_orders(orders)
@@ -271,6 +273,7 @@ def dates_without_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its status, keyed by extract position (fails on a repeated id)."""
     orders = _t(spark, folder, "shop_orders", ordinal=True)
     return guarded_positional_key(orders, "order_id", "id_order", dense=True).select(
         "id_order", "order_status")
@@ -284,18 +287,22 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales combinations having a payment and a categorised product, keys and zero fills."""
     return _star(spark, folder).fct_sales()
 
 
 def sales_without_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales combinations of orders without payments, unfilled."""
     return _star(spark, folder).sales_without_payment()
 
 
 def sales_without_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid sales combinations without a categorised item, unfilled."""
     return _star(spark, folder).sales_without_product()
 
 
 def fact_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales combination, unsplit and unfilled, with natural and surrogate keys."""
     return _star(spark, folder).fact_join()
 
 
@@ -383,51 +390,61 @@ def warehouse_load_restart(spark: SparkSession, folder: str, target: str | None
 # ------------------------------------------------------------------- reports
 
 def customer_address_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons whose records carry several addresses, with the address kept."""
     return R.customer_address_conflicts(_t(spark, folder, "shop_customers", ordinal=True))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that arrived after orders purchased later, and by how much they lag."""
     return R.late_arrivals(_t(spark, folder, "shop_orders", ordinal=True))
 
 
 def monthly_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month: orders, item rows, item value and freight."""
     return R.monthly_order_revenue(_t(spark, folder, "shop_orders"),
                                    _t(spark, folder, "shop_order_items"))
 
 
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment type: payments, paying orders, value and share of paying orders."""
     return R.payment_type_mix(_t(spark, folder, "shop_orders"),
                               _t(spark, folder, "shop_order_payments"))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category label: units, orders, revenue and freight."""
     return R.category_revenue(_t(spark, folder, "shop_orders"),
                               _t(spark, folder, "shop_order_items"),
                               _t(spark, folder, "shop_products"))
 
 
 def delivery_delay_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: delivered orders, mean days to delivery, late share."""
     return R.delivery_delay_by_state(_t(spark, folder, "shop_orders"),
                                      _t(spark, folder, "shop_customers"))
 
 
 def review_score_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: reviews, mean score and share of low scores."""
     return R.review_score_by_state(_t(spark, folder, "shop_orders"),
                                    _t(spark, folder, "shop_customers"),
                                    _t(spark, folder, "shop_order_reviews"))
 
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons with orders, persons with two or more, and the repeat share."""
     return R.repeat_customer_rate(_t(spark, folder, "shop_orders"),
                                   _t(spark, folder, "shop_customers"))
 
 
 def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with most item rows, with their revenue."""
     return R.top_products_by_units(_t(spark, folder, "shop_orders"),
                                    _t(spark, folder, "shop_order_items"))
 
 
 def fact_fanout_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: payments, categorised items, reviews, combinations, destination."""
     return R.fact_fanout_per_order(_t(spark, folder, "shop_orders"),
                                    _t(spark, folder, "shop_order_payments"),
                                    _t(spark, folder, "shop_order_items"),
@@ -436,10 +453,12 @@ def fact_fanout_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_persons_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: estimated distinct persons (within 5%)."""
     return R.approx_distinct_persons_by_state(_t(spark, folder, "shop_customers"))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: item rows and estimated median and 90th-percentile price."""
     return R.approx_price_quantiles_by_category(_t(spark, folder, "shop_order_items"),
                                                 _t(spark, folder, "shop_products"))
 

@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .benchmark_spans import benchmark_hits, benchmark_windows
 from .chat import as_replies, best_chats, read_chats
 from .quality import quality
+from .sentencepiece_words import encode_pieces
 from .sharding import pack_shards
+from .shingle_join import similar_groups
 from .token_counts import count_tokens
 from .token_files import read_token_files, token_checksums, write_token_files
+from .toxicity import Chain, toxicity, train_chain
 from .url_rules import SPAM_PATTERNS, HostRule, index_patterns, judge_urls
 
 WORD_BPE = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
+CATEGORIES = ("quality", "toxic")
+TOXIC = 0.5
 TEXT_END = 1
 SHARDS = 40
 ROW_BYTES = 16
@@ -85,3 +92,48 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the verdict of every document."""
     return (table(spark, folder, "documents").select("doc_id", quality("text").alias("judged"))
             .select("doc_id", "judged.*"))
+
+
+def toxicity_chain(spark: SparkSession, folder: str) -> Chain:
+    """The chain trained on the labelled documents: their quality first, then toxicity."""
+    labels = table(spark, folder, "labels").select("doc_id", *CATEGORIES)
+    texts = table(spark, folder, "documents").select("doc_id", "text")
+    return train_chain(texts.join(labels, "doc_id"), CATEGORIES)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, and the verdict."""
+    scored = table(spark, folder, "documents").select(
+        "doc_id", toxicity("text", toxicity_chain(spark, folder)).alias("scores"))
+    return scored.select("doc_id", F.col("scores.quality").alias("good_quality"),
+                         F.col("scores.toxic").alias("toxicity"),
+                         (F.col("scores.toxic") >= TOXIC).alias("toxic"))
+
+
+def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie inside a benchmark passage, and the items found."""
+    windows = benchmark_windows(table(spark, folder, "benchmark"))
+    return (table(spark, folder, "documents")
+            .select("doc_id", benchmark_hits("text", windows).alias("hits"))
+            .select("doc_id", "hits.n_words", "hits.n_hit",
+                    F.size("hits.items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
+                    (F.col("hits.n_hit") > 0).alias("contaminated")))
+
+
+def document_pieces(spark: SparkSession, folder: str,
+                    tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    return with_pieces(table(spark, folder, "documents"), tokenizers)
+
+
+def with_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_pieces``, ``ids`` and ``restored`` of each document."""
+    model = tokenizer_file(PIECES, tokenizers)
+    return (docs.select("doc_id", encode_pieces("text", model).alias("pieces"))
+            .select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.*"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of similar documents: each document's shingle count and its group's least id."""
+    return similar_groups(table(spark, folder, "documents"))

@@ -41,8 +41,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def text_column(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
-    """A batch's text column with null as the empty text."""
-    return pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    """A batch's text column with null as the empty text, copied out of the batch: string
+    kernels misread arrays that start inside a longer one."""
+    data, starts = utf8(pc.fill_null(batch.column(column).cast(pa.large_string()), ""))
+    return from_utf8(data, starts, pa.large_string())
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -75,3 +77,28 @@ def gather(starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.nda
     ends = np.cumsum(n)
     shift = starts[picks] - (ends - n)
     return np.arange(ends[-1] if len(ends) else 0, dtype=np.int64) + np.repeat(shift, n)
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts laid end to end (a copy), and where each text starts."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]].copy()
+    return data, starts - starts[0]
+
+
+def from_utf8(data: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(starts) - 1,
+                                 [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+
+
+#: Lower-cases A-Z and turns every ASCII character but letters and digits into a blank.
+_LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
+                     for b in range(256)], np.uint8)
+
+
+def letter_words(texts: pa.Array) -> Words:
+    """Words of letters and digits, A-Z in lower case; all other ASCII characters separate."""
+    data, starts = utf8(texts)
+    return split_words(from_utf8(_LETTERS[data], starts, pa.large_string()))

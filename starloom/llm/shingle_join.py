@@ -1,9 +1,10 @@
 """Similar documents by the Jaccard similarity of their word n-grams, exactly.
 
 Two sets that are similar enough must share one of their first few members under any common
-order of all members (the prefix). One order puts the members that many documents hold last:
-only documents that share a prefix member under it meet. There, a second and a third order give
-two more prefixes, and only pairs that share a member of each are compared in full.
+order of all members (the prefix), and several of a few more (the wide prefix). One order puts
+the members that many documents hold last: documents that share enough of their wide prefix
+under it meet where they share a prefix member. There, a second and a third order give two more
+prefixes, and only pairs that share a member of each are compared in full.
 
 Documents meet at the smallest id among those that share a member, so a group of near copies
 gathers at a few places, however many members it shares. At each place a search runs from
@@ -69,9 +70,33 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
 
 
 def prefix_length(n: np.ndarray | int, similar: int = SIMILAR) -> np.ndarray | int:
+    """Two similar sets share one of so many first members under any common order."""
     return n - (similar * n + 99) // 100 + 1
 
 
+def wide_prefix_length(n: np.ndarray | int) -> np.ndarray | int:
+    return n // 4 + 1
+
+
+#: A set of ``n`` and any similar one share at least this many members of their wide prefixes.
+WIDELY_SHARED = "greatest(1, n div 4 - n div 5)"
+
+
+def sharing(members: DataFrame) -> DataFrame:
+    """Rows of wide prefixes that another set shares, for sets that share enough of them.
+
+    ``code`` is twice the number that is enough, plus 1 in the plain prefix: three numbers a row
+    keep the largest shuffle of the join narrow. ``place`` is the least id with the member.
+    """
+    return (members.selectExpr("id", "code", "member",
+                               "min(id) OVER (PARTITION BY member) AS place",
+                               "max(id) OVER (PARTITION BY member) AS last")
+            .where("place < last")
+            .selectExpr("id", "code", "member", "place",
+                        "count(*) OVER (PARTITION BY id) AS shared")
+            .where("shared >= code div 2"))
+
+
 def frequent_members(docs: DataFrame) -> np.ndarray:
     """Shingles that many documents hold, rarest first. Any list gives right results; a good
     one keeps documents apart that share only a common passage."""
@@ -192,7 +217,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         key = common_last(frequent)
         for batch in slices(batches):
             sets = shingle_sets(text_column(batch))
-            heads = [s[np.argsort(key(s))[:prefix_length(len(s))]] if len(s) else s for s in sets]
+            heads = [s[np.argsort(key(s))[:wide_prefix_length(len(s))]]
+                     for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
@@ -206,13 +232,15 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     first = stage_table(described.where("n > 0").groupBy("set").agg(F.min("id").alias("id")),
                         "distinct-sets")
     members = (described.join(first.select("id"), "id", "left_semi")
-               .select("id", "n", F.explode("prefix").alias("member")))
-    meetings = (members.selectExpr("id", "n", "min(id) OVER (PARTITION BY member) AS place",
-                                   "max(id) OVER (PARTITION BY member) AS last")
-                .where("place < last").select("place", "id", "n").distinct())
+               .select("id", "n", F.posexplode("prefix").alias("at", "member"))
+               .selectExpr("id", "member", f"int(2 * {WIDELY_SHARED} + "
+                           f"int(at < n - ({SIMILAR} * n + 99) div 100 + 1)) AS code"))
+    # Once the sets without a chance are gone, fewer members are shared: look again.
+    meetings = (sharing(sharing(members))
+                .where("code % 2 = 1").select("place", "id", "code").distinct())
     meetings = stage_table(meetings, "meetings")
-    crowded = (meetings.groupBy("place").agg(F.sum("n").alias("size"))
-               .selectExpr("place", f"int(ceil(size / {BLOCK_MEMBERS})) AS blocks"))
+    crowded = (meetings.groupBy("place").agg(F.sum("code").alias("size"))
+               .selectExpr("place", f"int(ceil(10 * size / {BLOCK_MEMBERS})) AS blocks"))
     seats = meetings.join(crowded, "place").selectExpr(
         "id", "place", "blocks", "int(pmod(xxhash64(id), blocks)) AS block").selectExpr(
         "id", "place", "block", "explode(sequence(0, blocks - 1)) AS other").selectExpr(
@@ -226,7 +254,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
 
-    found = (docs.join(seats, "id").repartition("place").sortWithinPartitions("place")
+    # Texts are far larger than the seats at any size: move them once, unsorted.
+    found = (docs.join(seats.hint("shuffle_hash"), "id").repartition("place").sortWithinPartitions("place")
              .select(F.xxhash64("place").alias("place"), "id", "text")
              .mapInArrow(compare, "a long, b long"))
     groups = connected(found)

@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.llm.components import connected
-from starloom.llm.shingle_join import OTHER_ORDERS, common_last, links, shingle_sets, similar_groups
+from starloom.llm.shingle_join import (
+    OTHER_ORDERS, common_last, links, shingle_sets, similar_groups, wide_prefix_length,
+)
 from starloom.llm.text_arrays import slices, split_words, text_column
 
 from .texts import ODD_TEXTS
@@ -95,3 +97,12 @@ def test_small_slices_split_like_one():
         v = w.vocabulary.to_pylist()
         words += [[v[c] for c in w.codes[a:b]] for a, b in zip(w.starts, w.starts[1:])]
     assert words == [(t or "").split() for t in texts]
+
+
+def test_similar_sets_share_enough_of_their_wide_prefixes():
+    for n in range(1, 400):
+        for m in range(-(-4 * n // 5), 5 * n // 4 + 1):
+            both = -(-80 * (n + m) // 180)
+            if both <= min(n, m):
+                least = min(wide_prefix_length(n) - n, wide_prefix_length(m) - m) + both
+                assert least >= max(1, n // 4 - n // 5)

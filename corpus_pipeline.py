@@ -32,9 +32,8 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of each group of similar ones."""
-    groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id",
-                     "left_semi").select(*docs.columns)
+    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -88,9 +88,9 @@ class WaveletTree:
 
 
 class FmIndex:
-    """Index of a sequence in which 0 ends a stretch and every stretch ends with 0."""
+    """Index of a sequence of numbers up to ``largest`` in which 0 ends every stretch."""
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, largest: int):
         n = len(text)
         stops = np.flatnonzero(text == 0)
         # Stops rank by position and before all words, so no comparison passes one.
@@ -100,7 +100,7 @@ class FmIndex:
         while True:
             later = np.full(n, -1, np.int64)
             later[:max(0, n - step)] = rank[step:]
-            key = rank * (n + len(stops) + int(text.max()) + 2) + later + 1
+            key = rank * (n + len(stops) + largest + 2) + later + 1
             order = np.argsort(key, kind="stable")
             key = key[order]
             fresh = np.concatenate(([0], np.cumsum(key[1:] != key[:-1])))
@@ -110,8 +110,9 @@ class FmIndex:
                 break
             step *= 2
         self.before = text[order - 1]
-        self.tree = WaveletTree(self.before, text.max())
-        self.smaller = np.concatenate(([0], np.cumsum(np.bincount(text))))
+        self.tree = WaveletTree(self.before, largest)
+        self.smaller = np.concatenate(([0], np.cumsum(
+            np.bincount(text, minlength=largest + 1))))
         # A stretch's first word is always sampled, so walking left never passes a stop.
         sampled = (order % SAMPLE_EVERY == 0) | (self.before == 0)
         self.position = np.where(sampled, order, -1)
@@ -166,7 +167,7 @@ def occurrences(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray]
     origin[stops] = 0
     indexed = text[origin]
     indexed[stops] = 0
-    which, at = FmIndex(indexed).find(windows.words)
+    which, at = FmIndex(indexed, len(windows.vocabulary)).find(windows.words)
     return which, origin[at]
 
 

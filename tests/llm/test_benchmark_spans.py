@@ -60,3 +60,10 @@ def test_no_items_and_no_documents(spark):
     assert [r.n for r in df.select(benchmark_hits("text", windows)["n_hit"].alias("n")).collect()] \
         == [0, 0]
     assert df.where(F.lit(False)).select(benchmark_hits("text", windows)).collect() == []
+
+
+def test_items_with_words_that_no_document_has(spark):
+    items = spark.createDataFrame([(1, "a b c"), (2, "x y z"), (3, "c q")], "item_id long, text string")
+    df = spark.createDataFrame([("c a b c x",)], "text string")
+    hit = df.select(benchmark_hits("text", benchmark_windows(items, 3)).alias("h")).first().h
+    assert (hit.n_hit, hit["items"]) == (3, ["1"])

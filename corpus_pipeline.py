@@ -37,11 +37,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without their benchmark passages; one that holds nothing else goes."""
+    """All documents without their benchmark passages; one that holds nothing else stays, empty."""
     hits = benchmark_hits("text", benchmark_windows(table(spark, folder, "benchmark")))
-    clean = docs.withColumn("text", without_hits("text", hits)).withColumn(
+    return docs.withColumn("text", without_hits("text", hits)).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.where("text IS NULL OR text RLIKE '[^ \\\\t-\\\\r]'").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

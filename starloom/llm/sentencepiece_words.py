@@ -17,7 +17,6 @@ from __future__ import annotations
 import functools
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -28,7 +27,7 @@ from .text_arrays import from_utf8, gather, slices, sums, text_column, utf8
 MARK = "▁"
 UNKNOWN = -1
 RESULT = "ids array<int>, restored boolean"
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 500_000
 
 
 class PieceModel:
@@ -56,7 +55,8 @@ class PieceModel:
         self.lengths = np.fromiter(map(len, plain), np.int64, size)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.data = np.frombuffer(b"".join(plain), np.uint8)
-        self._fits: dict[tuple[str, str], bool] = {}
+        self.names = {i: piece for piece, i in self.pieces.items()}
+        self._fits: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best-scored result first and leftmost on ties."""
@@ -71,21 +71,25 @@ class PieceModel:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def fits(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` may follow ``before``."""
-        pair = (before, piece)
+    def fits(self, before: int, piece: int) -> bool:
+        """Whether ``piece`` may follow ``before``; characters without a piece merge with none."""
+        if before < 0 or piece < 0:
+            return True
+        pair = before << 32 | piece
         known = self._fits.get(pair)
         if known is None:
             if len(self._fits) > KEPT_PAIRS:
                 self._fits.clear()
-            known = self._fits[pair] = self.merged(before + piece) == [before, piece]
+            both = [self.names[before], self.names[piece]]
+            known = self._fits[pair] = self.merged("".join(both)) == both
         return known
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; every word starts with one mark."""
         out: list[list[int]] = [[]] * len(words)
         pieces, fits, longest = self.pieces, self.fits, self.longest
-        last: list[str] = []
+        # Per character: the last piece up to there, and the chain of all pieces.
+        last: list[int] = []
         path: list[tuple] = [()]
         shared = ""
         for number in sorted(range(len(words)), key=words.__getitem__):
@@ -102,21 +106,19 @@ class PieceModel:
             del last[same:], path[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if start < end - 1 and piece not in pieces:
-                        continue
-                    if start == 0 or fits(last[start - 1], piece):
+                    piece = pieces.get(word[start:end], UNKNOWN)
+                    if (piece >= 0 or start == end - 1) and (
+                            start == 0 or fits(last[start - 1], piece)):
                         break
                 last.append(piece)
-                path.append((path[start], piece))
+                path.append((path[start], piece if piece >= 0 else word[start]))
             shared, ids, node = word, [], path[-1]
             while node:
                 node, piece = node
-                known = pieces.get(piece)
-                if known is None:
+                if isinstance(piece, str):
                     ids.extend(self.bytes[b] for b in reversed(piece.encode()))
                 else:
-                    ids.append(known)
+                    ids.append(piece)
             ids.reverse()
             out[number] = ids
         return out
@@ -166,17 +168,17 @@ def encode_pieces(text: str | Column, model: str) -> Column:
     """A struct for each whole text: its SentencePiece ``ids``, equal to the library's, and
     whether decoding them ``restored`` the text. Null and empty texts have no ids. A text that
     holds the mark character itself comes back with a blank in its place."""
-    @F.pandas_udf(RESULT)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        pieces, ids, restored = piece_model(model), [], []
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
-        for piece in slices([batch], max_bytes=8 << 20):
+    @F.arrow_udf(RESULT)
+    def encode(texts: pa.Array) -> pa.Array:
+        pieces, out = piece_model(model), []
+        for piece in slices([pa.RecordBatch.from_arrays([texts], names=["text"])],
+                            max_bytes=4 << 20):
             whole = text_column(piece)
             tokens, starts = pieces.encode(whole)
-            ids += np.split(tokens, starts[1:-1])
-            data, ends = pieces.decode(tokens, starts)
-            back = from_utf8(data, ends, pa.large_string())
-            restored += pc.equal(back, whole).to_pylist()
-        return pd.DataFrame({"ids": ids, "restored": restored})
+            back = from_utf8(*pieces.decode(tokens, starts), pa.large_string())
+            out.append(pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens)),
+                 pc.equal(back, whole)], names=["ids", "restored"]))
+        return pa.concat_arrays(out)
 
     return encode(F.col(text) if isinstance(text, str) else text)

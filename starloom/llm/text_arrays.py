@@ -38,6 +38,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 def text_column(batch: pa.RecordBatch, column: str = "text") -> pa.Array:

@@ -100,3 +100,12 @@ def full_year_calendar(df: DataFrame, ts_col: str, out_col: str = "calendar_date
         F.make_date(F.col("min_year"), F.lit(1), F.lit(1)).alias("_start"),
         F.make_date(F.col("max_year"), F.lit(12), F.lit(31)).alias("_end"))
     return date_range(yb, "_start", "_end", out_col)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds (with fractions) from ``start`` to ``end`` as their clocks read, whatever the
+    session's time zone: zone-less timestamps know no clock changes."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    gap = end - start
+    return (F.extract(F.lit("DAY"), gap) * 86_400 + F.extract(F.lit("HOUR"), gap) * 3_600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))

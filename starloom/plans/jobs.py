@@ -437,6 +437,14 @@ def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
                                   _t(spark, folder, "shop_customers"))
 
 
+def sales_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: orders, persons and item value of the sales fact, each item once."""
+    return R.sales_by_customer_state(
+        _t(spark, folder, "shop_orders"), _t(spark, folder, "shop_order_items"),
+        _t(spark, folder, "shop_order_payments"), _t(spark, folder, "shop_products"),
+        _t(spark, folder, "shop_customers", ordinal=True))
+
+
 def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with most item rows, with their revenue."""
     return R.top_products_by_units(_t(spark, folder, "shop_orders"),

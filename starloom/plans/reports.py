@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import seconds_between
 from ..operators.cleaning import exact_distinct
 from ..operators.keys import running_total
 from ..sources.tables import ORD
@@ -52,8 +53,7 @@ def late_arrivals(orders: DataFrame) -> DataFrame:
     late = marked.filter(F.col(ts) < F.col("high_mark"))
     return late.select(
         "order_id", ts, "high_mark",
-        F.timestamp_diff("SECOND", F.col(ts), F.col("high_mark")).cast("long")
-        .alias("behind_seconds"))
+        seconds_between(ts, "high_mark").cast("long").alias("behind_seconds"))
 
 
 def monthly_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("payments"),
         F.count_distinct("order_id").cast("long").alias("orders"),
         F.sum("payment_value").alias("total_value"))
-    paying = pays.select("order_id").distinct().count()
-    share = (F.col("orders") / F.lit(paying)) if paying else F.lit(None).cast("double")
+    paying = pays.agg(F.count_distinct("order_id")).scalar()
+    share = F.col("orders") / F.nullif(paying, F.lit(0))
     return per_type.select("payment_type", "payments", "orders", "total_value",
                            share.cast("double").alias("order_share"))
 
@@ -104,9 +104,8 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
         & F.col("order_delivered_customer_date").isNotNull())
     o = delivered.join(customers.select("customer_id", "customer_state"), "customer_id",
                        "inner")
-    days = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"),
-                            F.col("order_delivered_customer_date")) / F.lit(
-        SECONDS_PER_DAY * 1_000_000.0)
+    days = seconds_between("order_purchase_timestamp", "order_delivered_customer_date").cast(
+        "double") / SECONDS_PER_DAY
     late = (F.col("order_delivered_customer_date").cast("date")
             > F.col("order_estimated_delivery_date").cast("date")).cast("double")
     return o.groupBy("customer_state").agg(
@@ -204,3 +203,25 @@ def approx_price_quantiles_by_category(items: DataFrame, products: DataFrame,
     return agg.select("product_category_name", "units",
                       F.col("_q")[0].cast("double").alias("p50"),
                       F.col("_q")[1].cast("double").alias("p90"))
+
+
+def sales_by_customer_state(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                            products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per state: paid orders of categorised products, their persons and item value.
+
+    Works from the sources at item grain, so the fact's repeated measures never arise. The
+    state is that of the person's first customer record; orders without one form a null group.
+    """
+    known = products.filter(F.col("product_category_name").isNotNull()).select("product_id")
+    value = (exact_distinct(_data(items)).join(known, "product_id", "left_semi")
+             .groupBy("order_id").agg(F.sum("price").alias("value")))
+    sold = (orders.select("order_id", "customer_id").join(value, "order_id")
+            .join(payments.select("order_id").distinct(), "order_id", "left_semi"))
+    homes = customers.groupBy("customer_unique_id").agg(
+        F.min(F.struct(ORD, "customer_state"))["customer_state"].alias("customer_state"))
+    persons = customers.select("customer_id", "customer_unique_id").join(
+        homes, "customer_unique_id")
+    return (sold.join(persons, "customer_id", "left").groupBy("customer_state").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count_distinct("customer_unique_id").cast("long").alias("persons"),
+        F.sum("value").alias("item_value")))

@@ -34,6 +34,8 @@ SIMILAR = 80
 FREQUENT = 4
 #: How many of them are ordered by count; all others come first.
 ORDERED = 100_000
+#: Bits cut off members while candidates are sought: a clash only adds a pair to compare.
+SHORTENED = 16
 #: Members that meet in one task; larger meetings are held block against block.
 BLOCK_MEMBERS = 2_000_000
 
@@ -224,14 +226,15 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                  pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
                  pa.ListArray.from_arrays(
                      pa.array(np.cumsum([0, *map(len, heads)]), pa.int32()),
-                     pa.array(np.concatenate(heads).view(np.int64)))],
+                     pa.array((np.concatenate(heads) >> np.uint64(SHORTENED)).view(np.int64)))],
                 names=["id", "n", "set", "prefix"])
 
     described = stage_table(docs.mapInArrow(
         describe, "id long, n long, set binary, prefix array<long>"), "shingles")
     first = stage_table(described.where("n > 0").groupBy("set").agg(F.min("id").alias("id")),
                         "distinct-sets")
-    members = (described.join(first.select("id"), "id", "left_semi")
+    # The distinct sets grow with the documents, so they are never sent whole to every executor.
+    members = (described.join(first.select("id").hint("shuffle_hash"), "id", "left_semi")
                .select("id", "n", F.posexplode("prefix").alias("at", "member"))
                .selectExpr("id", "member", f"int(2 * {WIDELY_SHARED} + "
                            f"int(at < n - ({SIMILAR} * n + 99) div 100 + 1)) AS code"))

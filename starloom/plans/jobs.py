@@ -17,6 +17,7 @@ from ..operators.keys import guarded_positional_key, positional_key
 from ..session import scratch_path
 from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_table
 from . import checks as K
+from . import marts as M
 from . import reports as R
 from .load import load_warehouse
 from .schema import TABLES
@@ -315,8 +316,25 @@ def star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return K.union_all(parts)
 
 
+def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: keys, units, money and reviews without repeated measures."""
+    return M.fct_orders(read_shop_sources(spark, folder))
+
+
+def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address each person ordered from and when it applied."""
+    return M.dim_customers_history(_t(spark, folder, "shop_orders", ordinal=True),
+                                   _t(spark, folder, "shop_customers", ordinal=True))
+
+
 # ------------------------------------------------------------------- checks
 
+def source_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table that every source row reached, or why it dropped out."""
+    return M.source_row_reconciliation(*[_t(spark, folder, f"shop_{name}") for name in (
+        "orders", "order_payments", "order_items", "products", "order_reviews")])
+
+
 PRIMARY_KEYS = (
     ("shop_orders", "order_id"),
     ("shop_products", "product_id"),
@@ -470,3 +488,21 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
     return R.approx_price_quantiles_by_category(_t(spark, folder, "shop_order_items"),
                                                 _t(spark, folder, "shop_products"))
 
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: orders, units, revenue, late share and mean review score."""
+    return R.seller_scorecard(_t(spark, folder, "shop_orders"),
+                              _t(spark, folder, "shop_order_items"),
+                              _t(spark, folder, "shop_order_reviews"))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in one order, with their lift over chance."""
+    return R.bought_together(_t(spark, folder, "shop_orders"),
+                             _t(spark, folder, "shop_order_items"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first purchase: the persons who order again in each later month."""
+    return R.customer_cohort_retention(_t(spark, folder, "shop_orders"),
+                                       _t(spark, folder, "shop_customers"))

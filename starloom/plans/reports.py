@@ -225,3 +225,66 @@ def sales_by_customer_state(orders: DataFrame, items: DataFrame, payments: DataF
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.count_distinct("customer_unique_id").cast("long").alias("persons"),
         F.sum("value").alias("item_value")))
+
+
+def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: orders, units, revenue, share of units handed over late, mean review score.
+
+    Units and reviews are summed per order first, so a review counts once for each seller of its
+    order however many units the seller has in it.
+    """
+    handed = F.col("order_delivered_carrier_date")
+    served = (exact_distinct(_data(items))
+              .join(orders.select("order_id", "order_delivered_carrier_date"), "order_id")
+              .groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"),
+        F.count(handed).alias("handed"),
+        F.count_if(handed > F.col("shipping_limit_date")).alias("late")))
+    scores = exact_distinct(_data(reviews)).groupBy("order_id").agg(
+        F.count("review_score").alias("scored"), F.sum("review_score").alias("score"))
+    return served.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        (F.sum("late") / F.nullif(F.sum("handed"), F.lit(0))).cast("double").alias("late_share"),
+        (F.sum("score") / F.sum("scored")).cast("double").alias("mean_score"))
+
+
+def bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, how often, and their lift over chance.
+
+    Pairs arise inside single orders only and are counted before they are shuffled.
+    """
+    held = _known_orders(items.select("order_id", "product_id").distinct(), orders)
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    pairs = (held.withColumnRenamed("product_id", "product_a")
+             .join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).cast("long").alias("orders_both")))
+    for side in ("a", "b"):
+        pairs = pairs.join(per_product.select(F.col("product_id").alias(f"product_{side}"),
+                                              F.col("n").alias(f"orders_{side}")), f"product_{side}")
+    baskets = held.agg(F.count_distinct("order_id")).scalar()
+    lift = (F.col("orders_both").cast("double") * baskets
+            / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                        lift.alias("lift"))
+
+
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: how many of those persons ordered again."""
+    month = F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+    active = (orders.select("customer_id", month.alias("month"))
+              .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .select("customer_unique_id", "month").distinct()
+              .withColumn("cohort_month", F.min("month").over(
+                  Window.partitionBy("customer_unique_id"))))
+    number = (F.year("month") - F.year("cohort_month")) * 12 + (
+        F.month("month") - F.month("cohort_month"))
+    per_month = active.groupBy("cohort_month", number.cast("int").alias("month_number")).agg(
+        F.count(F.lit(1)).cast("long").alias("active"))
+    # Everyone is active in the month of their first purchase.
+    everyone = F.max("active").over(Window.partitionBy("cohort_month"))
+    return per_month.select("cohort_month", "month_number", "active",
+                            everyone.alias("cohort_size"),
+                            (F.col("active") / everyone).cast("double").alias("retention"))

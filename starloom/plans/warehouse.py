@@ -130,6 +130,14 @@ def persons(customers: DataFrame) -> DataFrame:
     return positional_key(flat, "id_customer")
 
 
+def customer_keys(customers: DataFrame, people: DataFrame) -> DataFrame:
+    """(customer_id, customer_unique_id, id_customer): the person's key for each record."""
+    keys = people.select(F.col("customer_unique_id").alias("_uid"), "id_customer")
+    return (customers.select("customer_id", "customer_unique_id")
+            .join(keys, F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
+            .drop("_uid"))
+
+
 def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int = 0
                 ) -> tuple[DataFrame, DataFrame]:
     """(orders with ``orders_date_id`` and date parts, empty calendar days with their ids).
@@ -401,12 +409,8 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
     products_keyed, products_unnamed = products_split(products)
     pay_types = payment_types(src.payments)
     people = persons(src.customers)
-    customer_keys = (src.customers.select("customer_id", "customer_unique_id")
-                     .join(people.select(F.col("customer_unique_id").alias("_uid"),
-                                         "id_customer"),
-                           F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
-                     .drop("_uid"))
-    combos = keep(sales_combinations(dated, customer_keys, src.payments, pay_types,
+    record_keys = customer_keys(src.customers, people)
+    combos = keep(sales_combinations(dated, record_keys, src.payments, pay_types,
                                      src.items, products_keyed, src.reviews, block_rows,
                                      order_rows=orders.select("order_id", "customer_id", ORD)))
     return StarSchema(
@@ -416,7 +420,7 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
         products_unnamed=products_unnamed,
         payment_types=pay_types,
         persons=people,
-        customer_keys=customer_keys,
+        customer_keys=record_keys,
         empty_days=empty_days,
         combinations=combos,
     )

@@ -11,12 +11,21 @@ to surrogate key). A later extract then continues every sequence from its loaded
 * ``payment_type_id``: types not yet loaded, by first appearance;
 * ``id_sales``: the new orders' sales combinations, ordered as in a full build.
 
+* ``id_product``: products not yet loaded, with and without a category, each in extract order.
+
 Loaded rows never change: a day that gets its first order from the new extract stays in
-``dates_without_sales`` under its old id. Products come from the loaded product dimension.
+``dates_without_sales`` under its old id, and payments, items and reviews of orders loaded earlier
+are kept in tables of their own (:func:`late_rows`).
+
+A batch is prepared in full, keys included, before anything reaches the warehouse, and then
+published table by table. Started again under its name after a stop, it publishes what is missing
+from the same prepared rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +33,68 @@ from ..functions.dates import date_range
 from ..operators.keys import DuplicateKeyError, positional_key
 from ..session import stage_table
 from ..sources.tables import ORD, ShopSources
-from .load import load_warehouse, read_warehouse
-from .warehouse import StarSchema, order_dates, sales_combinations, validate_orders
+from .checks import keys_already_present
+from .load import (
+    STATUS_SCHEMA,
+    conform,
+    load_table,
+    load_warehouse,
+    read_warehouse,
+    table_location,
+)
+from .schema import LOAD_ORDER, TABLES
+from .warehouse import (
+    StarSchema,
+    customer_keys,
+    order_dates,
+    persons,
+    products_split,
+    sales_combinations,
+    validate_sources,
+)
 
 KEY_MAPS = {
     "orders": ("order_id", "id_order"),
     "persons": ("customer_unique_id", "id_customer"),
     "products": ("product_id", "id_product"),
+    "unnamed_products": ("product_id", "id_product"),
 }
+LATE_TABLES = ("payments", "items", "reviews")
 
 
 def key_map_location(target: str, name: str) -> str:
     return f"{target.rstrip('/')}/_keys/{name}"
 
 
-def write_key_maps(star: StarSchema, target: str) -> None:
-    """Append the natural-to-surrogate key maps of ``star`` beside the warehouse tables."""
+def _batches(target: str) -> str:
+    """The table of prepared batches: their names and the folders that hold their rows."""
+    return f"{target.rstrip('/')}/_batches/prepared"
+
+
+def _key_maps(star: StarSchema) -> dict[str, DataFrame]:
     frames = {"orders": star.orders_base, "persons": star.persons,
-              "products": star.products_keyed}
-    for name, (natural, surrogate) in KEY_MAPS.items():
-        (frames[name].select(natural, surrogate).write.mode("append")
-         .parquet(key_map_location(target, name)))
+              "products": star.products_keyed, "unnamed_products": star.products_unnamed}
+    return {name: frames[name].select(*columns) for name, columns in KEY_MAPS.items()}
+
+
+def _holds(spark: SparkSession, location: str, rows: DataFrame, key: str) -> bool:
+    """Whether ``rows`` were appended to the table before; an append takes all rows or none."""
+    return not keys_already_present(rows.select(key), key, spark.read.parquet(location)).isEmpty()
+
+
+def _publish_key_maps(spark: SparkSession, maps: dict[str, DataFrame], target: str) -> None:
+    """Append the natural-to-surrogate key maps beside the warehouse tables, each one once."""
+    for name, rows in maps.items():
+        location = key_map_location(target, name)
+        spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(location)
+        if not _holds(spark, location, rows, KEY_MAPS[name][1]):
+            rows.write.mode("append").parquet(location)
 
 
 def load_continuable(spark: SparkSession, star: StarSchema, target: str) -> DataFrame:
     """:func:`load_warehouse` plus the key maps a later incremental load continues from."""
-    report = load_warehouse(spark, star.tables, target)
-    write_key_maps(star, target)
-    return report
+    _publish_key_maps(spark, _key_maps(star), target)
+    return load_warehouse(spark, star.tables, target)
 
 
 def _loaded_maxima(spark: SparkSession, target: str) -> dict[str, object]:
@@ -60,6 +103,8 @@ def _loaded_maxima(spark: SparkSession, target: str) -> dict[str, object]:
         wh["dim_orders"].select(F.lit("id_order").alias("k"), F.col("id_order").alias("v")),
         wh["dim_customers"].select(F.lit("id_customer"), F.col("id_customer")),
         wh["dim_order_payments"].select(F.lit("payment_type_id"), F.col("payment_type_id")),
+        wh["dim_products"].select(F.lit("id_product"), F.col("id_product")),
+        wh["products_without_name"].select(F.lit("unnamed"), F.col("id_product")),
     ]
     for t in ("dim_order_dates", "dates_without_sales"):
         parts.append(wh[t].select(F.lit("orders_date_id"), F.col("orders_date_id")))
@@ -71,30 +116,29 @@ def _loaded_maxima(spark: SparkSession, target: str) -> dict[str, object]:
     for p in parts[1:]:
         union = union.union(p)
     found = {r["k"]: r["m"] for r in union.groupBy("k").agg(F.max("v").alias("m")).collect()}
-    return {k: found.get(k) for k in ("id_order", "id_customer", "payment_type_id",
+    return {k: found.get(k) for k in ("id_order", "id_customer", "payment_type_id", "id_product", "unnamed",
                                       "orders_date_id", "calendar_end", "id_sales")}
 
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.filter(F.lit(False))
-
-
-def incremental_load(spark: SparkSession, target: str, new: ShopSources) -> DataFrame:
-    """Append ``new`` to the warehouse at ``target``; returns (table_name, status, rows).
-
-    ``new.orders``, ``payments``, ``items`` and ``reviews`` hold the new extract (each with
-    ``_ord``); ``new.customers`` holds the customer records of the new orders. Fails if a new
-    ``order_id`` is already loaded.
-    """
+def _continued(spark: SparkSession, target: str, new: ShopSources) -> StarSchema:
+    """The ten tables of ``new`` alone, with every key continued from the loaded ones."""
     orders = new.orders.select("order_id", "customer_id", "order_status",
                                "order_purchase_timestamp", ORD)
-    validate_orders(orders)
-    loaded_orders = spark.read.parquet(key_map_location(target, "orders"))
-    again = orders.join(loaded_orders, "order_id", "left_semi").count()
+    known = {name: spark.read.parquet(key_map_location(target, name)) for name in KEY_MAPS}
+    has_category = F.col("product_category_name").isNotNull()
+    named = new.products.where(has_category).join(known["products"], "product_id", "left_anti")
+    unnamed = new.products.where(~has_category).join(
+        known["products"].union(known["unnamed_products"]), "product_id", "left_anti")
+    products = named.unionByName(unnamed)
+    validate_sources(orders, products)
+    again = orders.join(known["orders"], "order_id", "left_semi").count()
     if again:
         raise DuplicateKeyError("order_id", again, "orders already loaded")
     top = _loaded_maxima(spark, target)
 
+    def after(df: DataFrame, key: str, last: str) -> DataFrame:
+        return stage_table(df.withColumn(key, F.col(key) + F.lit(top[last] or 0)), "incr")
+
     orders_base = orders.withColumn(
         "id_order", (F.col(ORD) + 1 + F.lit(top["id_order"] or 0)).cast("long"))
     calendar = None
@@ -107,47 +151,82 @@ def incremental_load(spark: SparkSession, target: str, new: ShopSources) -> Data
     dated, empty_days = order_dates(orders_base, calendar, base=top["orders_date_id"] or 0)
     dated, empty_days = stage_table(dated, "incr"), stage_table(empty_days, "incr")
 
-    known_persons = spark.read.parquet(key_map_location(target, "persons"))
-    firsts = (new.customers.groupBy("customer_unique_id").agg(F.min(F.struct(
-        ORD, "customer_zip_code_prefix", "customer_city", "customer_state")).alias("_f"))
-        .select("customer_unique_id", "_f.*"))
-    fresh = firsts.join(known_persons, firsts["customer_unique_id"].eqNullSafe(
-        known_persons["customer_unique_id"]), "left_anti")
-    people = positional_key(fresh, "_new_id").withColumn(
-        "id_customer", F.col("_new_id") + F.lit(top["id_customer"] or 0)).drop("_new_id")
-    people = stage_table(people, "incr")
-    all_people = known_persons.unionByName(people.select("customer_unique_id", "id_customer"))
-    customer_keys = (new.customers.select("customer_id", "customer_unique_id")
-                     .join(all_people.select(F.col("customer_unique_id").alias("_uid"),
-                                             "id_customer"),
-                           F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left")
-                     .drop("_uid"))
+    fresh, fresh_unnamed = products_split(products)
+    fresh = after(fresh, "id_product", "id_product")
+    fresh_unnamed = after(fresh_unnamed, "id_product", "unnamed")
+
+    seen = known["persons"].select(F.col("customer_unique_id").alias("_uid"))
+    people = after(persons(new.customers.join(
+        seen, F.col("customer_unique_id").eqNullSafe(F.col("_uid")), "left_anti")),
+        "id_customer", "id_customer")
+    record_keys = customer_keys(new.customers, known["persons"].unionByName(
+        people.select("customer_unique_id", "id_customer")))
 
     loaded_types = read_warehouse(spark, target)["dim_order_payments"]
     type_firsts = new.payments.groupBy("payment_type").agg(F.min(ORD).alias("_first"))
     new_types = type_firsts.join(loaded_types, type_firsts["payment_type"].eqNullSafe(
         loaded_types["payment_type"]), "left_anti")
-    new_types = positional_key(new_types, "_new_id", position="_first").select(
-        (F.col("_new_id") + F.lit(top["payment_type_id"] or 0)).alias("payment_type_id"),
-        "payment_type")
-    new_types = stage_table(new_types, "incr")
-    all_types = loaded_types.unionByName(new_types)
+    new_types = after(positional_key(new_types, "payment_type_id", position="_first").select(
+        "payment_type_id", "payment_type"), "payment_type_id", "payment_type_id")
 
-    products = spark.read.parquet(key_map_location(target, "products"))
     combos = stage_table(sales_combinations(
-        dated, customer_keys, new.payments, all_types, new.items, products, new.reviews,
-        first_id=(top["id_sales"] or 0) + 1, order_rows=orders.select("order_id", "customer_id", ORD)), "incr")
+        dated, record_keys, new.payments, loaded_types.unionByName(new_types), new.items,
+        known["products"].unionByName(fresh.select("product_id", "id_product")), new.reviews,
+        first_id=(top["id_sales"] or 0) + 1,
+        order_rows=orders.select("order_id", "customer_id", ORD)), "incr")
+    return StarSchema(
+        orders_base=orders_base, orders_dated=dated, products_keyed=fresh,
+        products_unnamed=fresh_unnamed, payment_types=new_types, persons=people,
+        customer_keys=record_keys, empty_days=empty_days, combinations=combos)
+
+
+def _prepared(spark: SparkSession, target: str, new: ShopSources, batch: str) -> str:
+    """The folder with all rows of ``batch``, written now unless an earlier start has done so."""
+    spark.createDataFrame([], "batch string, folder string").write.mode("ignore").parquet(
+        _batches(target))
+    found = spark.read.parquet(_batches(target)).where(F.col("batch") == batch).first()
+    if found:
+        return found["folder"]
+    star = _continued(spark, target, new)
+    folder = f"{target.rstrip('/')}/_batches/{uuid.uuid4().hex}"
+    for name, rows in star.tables.items():
+        conform(rows, TABLES[name]).write.parquet(f"{folder}/{name}")
+    for name, rows in _key_maps(star).items():
+        rows.write.parquet(f"{folder}/keys_{name}")
+    loaded = spark.read.parquet(key_map_location(target, "orders")).select("order_id")
+    for name in LATE_TABLES:
+        getattr(new, name).drop(ORD).join(loaded, "order_id", "left_semi").write.parquet(
+            f"{folder}/late_{name}")
+    spark.createDataFrame([(batch, folder)], "batch string, folder string").write.mode(
+        "append").parquet(_batches(target))
+    return folder
+
+
+def incremental_load(spark: SparkSession, target: str, new: ShopSources, batch: str) -> DataFrame:
+    """Append ``new`` to the warehouse at ``target``; returns (table_name, status, rows).
 
-    wh = read_warehouse(spark, target)
-    star = StarSchema(
-        orders_base=orders_base, orders_dated=dated,
-        products_keyed=_empty_like(wh["dim_products"]),
-        products_unnamed=_empty_like(wh["products_without_name"]),
-        payment_types=new_types, persons=people, customer_keys=customer_keys,
-        empty_days=empty_days, combinations=combos)
-    report = load_warehouse(spark, star.tables, target, stage=False)
-    for name, frame in (("orders", orders_base), ("persons", people)):
-        natural, surrogate = KEY_MAPS[name]
-        (frame.select(natural, surrogate).write.mode("append")
-         .parquet(key_map_location(target, name)))
-    return report
+    ``new.orders``, ``payments``, ``items`` and ``reviews`` hold the new extract (each with
+    ``_ord``); ``new.customers`` holds the customer records of the new orders, ``new.products``
+    all products or the new ones. ``batch`` names the extract: started again under the same name,
+    the load goes on where it stopped. Fails if another batch has loaded one of the orders. Late
+    rows are reported as ``late_<table>`` with status ``'kept'``.
+    """
+    folder = _prepared(spark, target, new, batch)
+    _publish_key_maps(spark, {name: spark.read.parquet(f"{folder}/keys_{name}")
+                              for name in KEY_MAPS}, target)
+    report = []
+    for name in LOAD_ORDER:
+        rows, location = spark.read.parquet(f"{folder}/{name}"), table_location(target, name)
+        status = "loaded" if _holds(spark, location, rows, TABLES[name].key) else load_table(
+            spark, name, rows, target, stage=False)
+        report.append((name, status, spark.read.parquet(location).count()))
+    for name in LATE_TABLES:
+        if late := spark.read.parquet(f"{folder}/late_{name}").count():
+            report.append((f"late_{name}", "kept", late))
+    return spark.createDataFrame(report, STATUS_SCHEMA)
+
+
+def late_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """``payments``, ``items`` or ``reviews`` that came after their order had been loaded."""
+    folders = [r["folder"] for r in spark.read.parquet(_batches(target)).collect()]
+    return spark.read.parquet(*[f"{folder}/late_{name}" for folder in folders])

@@ -89,29 +89,6 @@ def running_total(df: DataFrame, name: str, position: str, weight: Column | None
                     *[f"_rt_p{i}" for i in range(len(parts))]).select(*df.columns, name)
 
 
-def rank_within(df: DataFrame, name: str, group: Sequence[str], position: str,
-                prefix: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """0-based rank of each row inside its ``group`` along (``prefix``, ``position``).
-
-    ``position`` is a unique integer per row; ``prefix`` (optional) an integer sort key that
-    may repeat. With a prefix the rank is the number of group rows with a smaller prefix
-    (a running total over per-prefix counts) plus the rank inside the row's prefix, so every
-    window involved holds at most ``block_rows`` rows even when one group is huge.
-    """
-    parts = list(group)
-    if prefix is None:
-        return running_total(df, name, position, partition_by=parts, inclusive=False,
-                             block_rows=block_rows)
-    counts = df.groupBy(*parts, prefix).agg(F.count(F.lit(1)).alias("_rw_n"))
-    before = running_total(counts, "_rw_before", prefix, weight=F.col("_rw_n"),
-                           partition_by=parts, inclusive=False, block_rows=block_rows)
-    inside = running_total(df, "_rw_in", position, partition_by=[*parts, prefix],
-                           inclusive=False, block_rows=block_rows)
-    joined = inside.join(before.drop("_rw_n"), [*parts, prefix])
-    return joined.withColumn(name, F.col("_rw_before") + F.col("_rw_in")).drop(
-        "_rw_before", "_rw_in").select(*df.columns, name)
-
-
 def positional_key(df: DataFrame, name: str, position: str = ORD, dense: bool = False,
                    partition_by: Sequence[str] = (), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Prepend ``name`` = 1..N in ``position`` order (within ``partition_by`` groups).

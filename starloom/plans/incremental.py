@@ -130,7 +130,7 @@ def _continued(spark: SparkSession, target: str, new: ShopSources) -> StarSchema
     unnamed = new.products.where(~has_category).join(
         known["products"].union(known["unnamed_products"]), "product_id", "left_anti")
     products = named.unionByName(unnamed)
-    validate_sources(orders, products)
+    validate_sources(orders, products, new.payments)
     again = orders.join(known["orders"], "order_id", "left_semi").count()
     if again:
         raise DuplicateKeyError("order_id", again, "orders already loaded")

@@ -259,8 +259,7 @@ def dim_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Orders keyed along the full-year calendar, with purchase date, parts and time."""
     src = read_shop_sources(spark, folder)
     orders = src.orders.select("order_id", "order_purchase_timestamp", ORD)
-    validate_orders(orders)
-    keyed, _ = order_dates(orders)
+    keyed, _ = order_dates(orders, days=validate_orders(orders))
     return keyed.select(*TABLES["dim_order_dates"].column_names)
 
 

@@ -28,8 +28,7 @@ def fct_orders(src: ShopSources) -> DataFrame:
     another. Rows sent twice count once.
     """
     orders = src.orders.select("order_id", "customer_id", "order_purchase_timestamp", ORD)
-    validate_orders(orders)
-    dated, _ = order_dates(orders)
+    dated, _ = order_dates(orders, days=validate_orders(orders))
 
     def per_order(rows: DataFrame, *sums: F.Column) -> DataFrame:
         return exact_distinct(rows.drop(ORD)).groupBy("order_id").agg(*sums)

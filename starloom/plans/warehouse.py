@@ -15,9 +15,8 @@ holds its orders (or one empty slot), and ``id_sales`` orders the sales combinat
 
 ``id_sales`` is computed without sorting the fact: each order's combinations occupy one
 contiguous run, whose start is a running total of per-order fan-out along ``id_order``; inside
-the run a combination's offset follows from its payment, item and review indexes. All sales
-joins are on ``order_id``, so the inputs are shuffled once on that key and the fan-out join
-reuses the partitioning.
+the run a combination's offset follows from its payment, item and review indexes. Members are
+numbered and joined on ``order_id``, so numbering and fan-out share one partitioning.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ from ..operators.keys import (
     DuplicateKeyError,
     MissingValueError,
     positional_key,
-    rank_within,
     running_total,
 )
 from ..session import stage_table
@@ -48,24 +46,44 @@ PRODUCT_DROPPED = ("product_name_lenght", "product_description_lenght", "product
 
 # --------------------------------------------------------------------------- validation
 
+#: Join sides known to have at most this many rows are sent to every executor.
+BROADCAST_ROWS = 100_000
+
+
+def _if_small(df: DataFrame, rows: int | None) -> DataFrame:
+    """``df`` marked for broadcasting if it is known to have few ``rows``."""
+    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
+
+
 def _order_stats(orders: DataFrame) -> DataFrame:
+    """Faults of the orders and, as ``size``, the days of their calendar of full years."""
+    ts = F.col("order_purchase_timestamp")
     per_key = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("order_purchase_timestamp").isNull()).alias("ts_nulls"))
+        F.count(F.lit(1)).alias("n"), F.count_if(ts.isNull()).alias("ts_nulls"),
+        F.min(ts).alias("first"), F.max(ts).alias("last"))
     return per_key.agg(
         F.lit("orders").alias("t"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("dups"),
         F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("n"))), F.lit(0))
         .cast("long").alias("id_nulls"),
-        F.coalesce(F.sum("ts_nulls"), F.lit(0)).cast("long").alias("ts_nulls"))
+        F.coalesce(F.sum("ts_nulls"), F.lit(0)).cast("long").alias("ts_nulls"),
+        F.coalesce((F.year(F.max("last")) - F.year(F.min("first")) + 1) * 366, F.lit(0))
+        .cast("long").alias("size"))
 
 
 def _product_stats(products: DataFrame) -> DataFrame:
     per_key = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.lit("products").alias("t"),
                        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("dups"),
-                       F.lit(0).cast("long").alias("id_nulls"),
-                       F.lit(0).cast("long").alias("ts_nulls"))
+                       *[F.lit(0).cast("long").alias(c) for c in ("id_nulls", "ts_nulls", "size")])
+
+
+def _payment_type_stats(payments: DataFrame) -> DataFrame:
+    """As ``size``, the number of payment types."""
+    return payments.groupBy("payment_type").count().agg(
+        F.lit("payment types").alias("t"),
+        *[F.lit(0).cast("long").alias(c) for c in ("dups", "id_nulls", "ts_nulls")],
+        F.count(F.lit(1)).alias("size"))
 
 
 def _raise_on(stats: dict[str, dict]) -> None:
@@ -80,12 +98,15 @@ def _raise_on(stats: dict[str, dict]) -> None:
         raise DuplicateKeyError("product_id", int(p["dups"]), "products")
 
 
-def validate_orders(orders: DataFrame) -> None:
+def validate_orders(orders: DataFrame) -> int:
     """Fail, naming the column, on a null or repeated ``order_id`` or a null purchase time.
 
     One aggregate job: counts per ``order_id`` (partial aggregation first), then totals.
+    Returns the most days that the orders' calendar can have.
     """
-    _raise_on({"orders": _order_stats(orders).first().asDict()})
+    stats = _order_stats(orders).first().asDict()
+    _raise_on({"orders": stats})
+    return stats["size"]
 
 
 def validate_products(products: DataFrame) -> None:
@@ -93,10 +114,17 @@ def validate_products(products: DataFrame) -> None:
     _raise_on({"products": _product_stats(products).first().asDict()})
 
 
-def validate_sources(orders: DataFrame, products: DataFrame) -> None:
-    """Both validations in one job (the two one-row aggregates unioned)."""
-    rows = _order_stats(orders).unionByName(_product_stats(products)).collect()
-    _raise_on({r["t"]: r.asDict() for r in rows})
+def validate_sources(orders: DataFrame, products: DataFrame, payments: DataFrame
+                     ) -> tuple[int, int]:
+    """Both validations in one job (one-row aggregates unioned).
+
+    Returns the most days that the calendar can have, and the number of payment types.
+    """
+    rows = (_order_stats(orders).unionByName(_product_stats(products))
+            .unionByName(_payment_type_stats(payments)).collect())
+    stats = {r["t"]: r.asDict() for r in rows}
+    _raise_on(stats)
+    return stats["orders"]["size"], stats["payment types"]["size"]
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -138,8 +166,8 @@ def customer_keys(customers: DataFrame, people: DataFrame) -> DataFrame:
             .drop("_uid"))
 
 
-def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int = 0
-                ) -> tuple[DataFrame, DataFrame]:
+def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int = 0,
+                days: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(orders with ``orders_date_id`` and date parts, empty calendar days with their ids).
 
     Calendar: by default every day from 1 January of the first purchase year to 31 December
@@ -149,7 +177,8 @@ def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int
 
     Per-day counts come from one aggregate; the calendar and its running slot totals are one
     row per day. Orders are numbered inside their day along ``_ord`` in bounded blocks, so one
-    very busy day is still spread over many tasks.
+    very busy day is still spread over many tasks. ``days``, the most days there can be (if
+    known), lets a calendar of few days be broadcast instead of moving the orders by date.
     """
     ts = F.col("order_purchase_timestamp")
     dated = orders.withColumn("order_purchase_date", ts.cast("date"))
@@ -168,7 +197,7 @@ def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int
         (F.coalesce(F.sum(slot_count).over(earlier), F.lit(0)) + F.lit(base)).alias("_day_base"))
 
     in_day = running_total(dated, "_in_day", ORD, partition_by=["order_purchase_date"])
-    keyed = (in_day.join(day_base.select("order_purchase_date", "_day_base"),
+    keyed = (in_day.join(_if_small(day_base.select("order_purchase_date", "_day_base"), days),
                          "order_purchase_date")
              .withColumn("orders_date_id", F.col("_day_base") + F.col("_in_day"))
              .drop("_day_base", "_in_day"))
@@ -187,36 +216,28 @@ def _with_date_parts(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- fact
 
-def _indexed(df: DataFrame, idx: str, order: list[str], largest_order: int,
-             block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """0-based index of each row inside its order along ``order`` (last: a unique position).
+def _indexed(df: DataFrame, idx: str, *order: str) -> DataFrame:
+    """0-based index of each row inside its order along ``order``, which replaces ``_ord``.
 
-    ``largest_order`` is the most rows any order has (measured). Up to ``block_rows`` a plain
-    window per order is cheapest; beyond it the rank is computed in bounded blocks so that a
-    huge order is spread over many tasks instead of one.
+    The window needs the same partitioning as the joins that follow, so it adds no shuffle.
     """
-    if largest_order <= block_rows:
-        w = Window.partitionBy("order_id").orderBy(*order)
-        return df.withColumn(idx, F.row_number().over(w) - 1)
-    prefix = order[0] if len(order) == 2 else None
-    return rank_within(df, idx, ["order_id"], order[-1], prefix=prefix, block_rows=block_rows)
+    inside = Window.partitionBy("order_id").orderBy(*order)
+    return df.withColumn(idx, F.row_number().over(inside) - 1).drop(ORD)
 
 
-def _padded(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """``rows`` plus one all-null member for each order that has none of them.
+def _order_sizes(orders: DataFrame, **members: DataFrame) -> DataFrame:
+    """``order_id``, ``_ord`` and the number of rows of each of ``members``, for every order.
 
-    With every order present on both sides, the fan-out joins can be inner joins, whose
-    skewed partitions adaptive execution splits on either side (an outer join only allows
-    splitting its preserved side, which here is one row per order).
+    All ids go through one aggregate, so each table is shuffled once and none is joined.
     """
-    missing = orders.select("order_id").join(rows.select("order_id"), "order_id", "left_anti")
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-             if f.name != "order_id"]
-    return rows.unionByName(missing.select("order_id", *nulls))
-
-
-def _per_order(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("order_id").agg(F.count(F.lit(1)).alias(name))
+    ids = orders.select("order_id", ORD, *[F.lit(0).alias(name) for name in members])
+    for name, rows in members.items():
+        ids = ids.unionByName(rows.select(
+            "order_id", F.lit(None).cast("long").alias(ORD),
+            *[F.lit(int(name == other)).alias(other) for other in members]))
+    return (ids.groupBy("order_id").agg(F.max(ORD).alias(ORD),
+                                        *[F.sum(name).alias(name) for name in members])
+            .where(F.col(ORD).isNotNull()))
 
 
 def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
@@ -240,31 +261,16 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
            .drop("_pt", "payment_type"))
     itm = (items.select("order_id", "product_id", "price", "freight_value", ORD)
            .join(products_keyed.select("product_id", "id_product"), "product_id", "inner"))
-    n_pay, n_item = _per_order(payments, "_n_pay"), _per_order(itm, "_n_item")
-    n_rev = _per_order(reviews, "_n_rev")
-    # The most payment, item and review rows any one order has together (an upper bound for
-    # each kind), from the raw tables in one aggregate job.
-    largest = (payments.select("order_id").unionByName(items.select("order_id"))
-               .unionByName(reviews.select("order_id"))
-               .groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.max("n")).first()[0] or 0)
-    pay = _indexed(pay, "_p_idx", [ORD], largest, block_rows).drop(ORD)
-    itm = _indexed(itm, "_i_idx", ["id_product", ORD], largest, block_rows).drop(ORD)
-    rev = _indexed(reviews.select("order_id", "review_score", ORD), "_r_idx", [ORD], largest,
-                   block_rows).drop(ORD)
 
     # Fan-out and run starts are computed on the bare (order_id, _ord) rows: a running total
     # reads its input twice, and the keyed orders carry the whole date-key plan.
-    rows = (orders_keyed if order_rows is None else order_rows).select("order_id", ORD)
-    counts = (rows
-              .join(n_pay, "order_id", "left")
-              .join(n_item, "order_id", "left")
-              .join(n_rev, "order_id", "left")
-              .na.fill(0, ["_n_pay", "_n_item", "_n_rev"]))
+    counts = _order_sizes(orders_keyed if order_rows is None else order_rows,
+                          _n_pay=payments, _n_item=itm, _n_rev=reviews)
     i1 = F.greatest(F.col("_n_item"), F.lit(1))
     r1 = F.greatest(F.col("_n_rev"), F.lit(1))
     fanout = F.greatest(F.col("_n_pay"), F.lit(1)) * i1 * r1
-    runs = running_total(counts, "_base", ORD, weight=fanout, inclusive=False).drop(ORD)
+    runs = running_total(counts, "_base", ORD, weight=fanout, inclusive=False,
+                         block_rows=block_rows).drop(ORD)
     based = orders_keyed.join(runs, "order_id")
 
     # Customer keys join the narrow (order_id, customer_id) rows, so only those move by
@@ -277,11 +283,11 @@ def sales_combinations(orders_keyed: DataFrame, customer_keys: DataFrame,
                   .drop("_cid", "customer_id"))
     with_cust = based.join(order_cust, "order_id")
 
-    # The anti joins need only the order ids, not the keyed orders and their date keys.
     combos = (with_cust
-              .join(_padded(pay, rows), "order_id")
-              .join(_padded(itm, rows), "order_id")
-              .join(_padded(rev, rows), "order_id"))
+              .join(_indexed(pay, "_p_idx", ORD), "order_id", "left")
+              .join(_indexed(itm, "_i_idx", "id_product", ORD), "order_id", "left")
+              .join(_indexed(reviews.select("order_id", "review_score", ORD), "_r_idx", ORD),
+                    "order_id", "left"))
     offset = ((F.coalesce("_p_idx", F.lit(0)) * i1 + F.coalesce("_i_idx", F.lit(0))) * r1
               + F.coalesce("_r_idx", F.lit(0)))
     return combos.select(
@@ -385,36 +391,34 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
                       block_rows: int = BLOCK_ROWS) -> StarSchema:
     """Plan the ten tables over one shared set of keys.
 
-    With ``validate`` the orders and products are checked first (two small aggregate jobs).
-    With ``materialize`` the two expensive shared intermediates - orders with their date keys
-    and the sales combinations (which every sales table filters) - are written once as
-    Parquet below the checkpoint folder, so a run that reads all ten tables (a load, a report
-    over all of them) computes them once instead of once per table; the dimension keys are
-    deterministic and recomputed where needed. Without it everything stays lazy.
+    With ``validate`` the orders and products are checked first, in one job that also finds
+    whether the calendar and the payment types are few enough to broadcast. With
+    ``materialize`` every table's rows are written once as Parquet below the checkpoint folder,
+    so a run that reads all ten tables (a load, a report over all of them) computes them once,
+    however often they are checked and read. Without it everything stays lazy.
     """
     keep = _staged if materialize else (lambda df: df)
     orders = src.orders.select("order_id", "customer_id", "order_status",
                                "order_purchase_timestamp", ORD)
     products = src.products
-    if validate:
-        validate_sources(orders, products)
+    days, types = (validate_sources(orders, products, src.payments) if validate
+                   else (None, None))
 
     # The orders ordinal is dense (all rows, unique ids), so id_order is simply _ord + 1.
     orders_base = orders.withColumn("id_order", (F.col(ORD) + 1).cast("long"))
-    dated, empty_days = order_dates(orders_base)
-    dated = keep(dated)
-
-    # Dimension keys are deterministic and cheap to recompute, so they stay lazy; the staged
-    # combinations below hold the only copy the fact tables read.
-    products_keyed, products_unnamed = products_split(products)
-    pay_types = payment_types(src.payments)
-    people = persons(src.customers)
+    dated, empty_days = order_dates(orders_base, days=days)
+    dated, empty_days = keep(dated), keep(empty_days)
+
+    products_keyed, products_unnamed = (keep(part) for part in products_split(products))
+    pay_types = keep(payment_types(src.payments))
+    people = keep(persons(src.customers))
     record_keys = customer_keys(src.customers, people)
-    combos = keep(sales_combinations(dated, record_keys, src.payments, pay_types,
+    combos = keep(sales_combinations(dated, record_keys, src.payments,
+                                     _if_small(pay_types, types),
                                      src.items, products_keyed, src.reviews, block_rows,
                                      order_rows=orders.select("order_id", "customer_id", ORD)))
     return StarSchema(
-        orders_base=orders_base,
+        orders_base=dated if materialize else orders_base,
         orders_dated=dated,
         products_keyed=products_keyed,
         products_unnamed=products_unnamed,

@@ -97,8 +97,8 @@ def test_keys_do_not_depend_on_partitioning(spark):
             assert rows(star.table(name)) == rows(base.table(name)), (parts, name)
 
 
-def test_block_wise_order_indexes_equal_windows(spark):
-    """Forcing the bounded path (orders larger than a block) gives the same sales keys."""
+def test_sales_keys_do_not_depend_on_the_block_size(spark):
+    """Numbering the orders' runs in blocks of two gives the same sales keys."""
     items = ITEMS + [("o1", "pZ", 70.0, 8.5), ("o1", "pA", 30.0, 5.0), ("o1", "pU", 1.0, 1.0)]
     reviews = REVIEWS + [("o1", 4), ("o1", 3)]
     plain = build_star_schema(sources(spark, items=items, reviews=reviews))

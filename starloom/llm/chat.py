@@ -11,6 +11,8 @@ occur in the output as markers only, and dropping the added backslashes gives th
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,26 +47,31 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         "tree", "id", F.when(F.col("reach").isNotNull(), F.col("parent")).alias("up"),
         F.when(F.col("reach").isNotNull(), 1).otherwise(0).cast("long").alias("reach"),
         F.col("score").alias("total")), "reply-paths")
-    first, jumps, most = jump, [], jump.count()
-    while jump.where("up IS NOT NULL").head(1) and 2 ** len(jumps) <= most:
-        jumps.append(jump.where(F.col("up").isNotNull()).select("id", "up"))
-        above = jump.select(F.col("id").alias("up"), F.col("up").alias("next"),
-                            F.col("reach").alias("more"), F.col("total").alias("rest"))
-        jump = stage_table(jump.join(above, "up", "left").select(
-            "tree", "id", F.col("next").alias("up"),
-            (F.col("reach") + F.coalesce("more", F.lit(0))).alias("reach"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")), "reply-paths")
-
-    answered = first.where("up IS NOT NULL").select(F.col("up").alias("id")).distinct()
+    answered = jump.where("up IS NOT NULL").select(F.col("up").alias("id")).distinct()
+    # Messages that have reached their root rest; only the others take part in further steps.
+    rooted, jumps, most = [jump.where("up IS NULL")], [], jump.count()
+    climbing = jump.where("up IS NOT NULL")
+    while climbing.head(1) and 2 ** len(jumps) <= most:
+        jumps.append(climbing.select("id", "up"))
+        above = reduce(DataFrame.unionByName, rooted, climbing).select(
+            F.col("id").alias("up"), F.col("up").alias("next"),
+            F.col("reach").alias("more"), F.col("total").alias("rest"))
+        jump = stage_table(climbing.join(above, "up").select(
+            "tree", "id", F.col("next").alias("up"), (F.col("reach") + F.col("more")).alias("reach"),
+            (F.col("total") + F.col("rest")).alias("total")), "reply-paths")
+        rooted.append(jump.where("up IS NULL"))
+        climbing = jump.where("up IS NOT NULL")
+
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / (F.col("reach") + 1)), "id")
-    paths = (jump.where("up IS NULL").join(answered, "id", "left_anti")
-             .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-             .select("tree", "branch", F.col("reach").alias("depth"), "id"))
+    leaves = (reduce(DataFrame.unionByName, rooted).join(answered, "id", "left_anti")
+              .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
+              .select("tree", "branch", F.col("reach").alias("depth"), "id"))
     # Walking back: every distance is one sum of powers of two, so no message comes twice.
+    paths = stage_table(leaves, "reply-paths")
     for k in reversed(range(len(jumps))):
-        step = paths.join(jumps[k], "id").select(
-            "tree", "branch", (F.col("depth") - 2 ** k).alias("depth"), F.col("up").alias("id"))
-        paths = stage_table(paths.unionByName(step), "reply-paths")
+        paths = paths.unionByName(stage_table(paths.join(jumps[k], "id").select(
+            "tree", "branch", (F.col("depth") - 2 ** k).alias("depth"), F.col("up").alias("id")),
+            "reply-paths"))
     return paths
 
 

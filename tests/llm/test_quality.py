@@ -56,3 +56,19 @@ def test_bands(spark):
     assert not got[3].base_failed
     assert spark.range(3).select(quality(F.lit(None).cast("string")).alias("q")).where(
         "q.kept").count() == 0
+
+
+def test_strewn_signs_and_menus_are_not_prose(spark):
+    rnd = random.Random(3)
+    syllables = [a + b for a in "bcdfghklmnprst" for b in "aeiou"]
+    weights = [1 / (i + 8) for i in range(len(syllables))]
+    words = ["".join(rnd.choices(syllables, weights, k=rnd.randint(1, 4))) for _ in range(3000)]
+    # Made-up junk: the same words with signs behind each, and as entries of a menu.
+    texts = [form(words[:n]) for n in (400, 1500, 3000) for form in (
+        " ".join, lambda w: " ".join(x + rnd.choice(["$$$", "%%%", "###", "&&&"]) for x in w),
+        " | ".join)]
+    # Two bytes a letter: the limits of Latin script would take it for repetitive.
+    cyrillic = " ".join(words).translate({ord("a") + i: 0x430 + i for i in range(26)})
+    got = judged(spark, [*texts, cyrillic])
+    assert not any(q.base_failed for q in got)
+    assert [q.kept for q in got] == [True, False, False] * 3 + [True], [q.ratio for q in got]

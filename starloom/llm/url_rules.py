@@ -1,6 +1,7 @@
 """URL filtering by host rules and by wildcard patterns found through their rarest word.
 
-A pattern is plain text in which ``*`` stands for anything, such as ``/casino-*/``. Running
+A pattern is plain text in which ``*`` stands for anything, such as ``/casino-*/``. Between bars,
+such as ``|free-bets|``, it is whole words of a host, at any subdomain level. Running
 thousands of them on every URL is slow, so each is filed under one literal word that any URL it
 matches must contain: the one that is rarest in the URLs at hand. A URL's own words then fetch
 the few patterns worth running.
@@ -47,10 +48,14 @@ class Patterns:
         return any(p.search(url) for token in found for p in self.by_token[token])
 
 
-#: Address parts of link farms, gambling, pharmacy spam, advertising and session traps.
+#: Address parts of gambling, link farms, advertising, pharmacy spam, adult pages and session traps.
 SPAM_PATTERNS = (
-    "cheap-pills.", "-pills.*/", ".casino.", "/casino/", "//casino-", "/online-poker/",
-    "free-money.", "/viagra", "//ads.", "/adserver/", "/doubleclick/", "/porn/", "//xxx.",
+    "|casino|", "|casinos|", ".casino.", "/casino/", "|poker|", "/online-poker/",
+    "|bets|", "|betting|", "|sportsbook|", "|free-bet|", "|sports-bet|",
+    "|spam-farm|", "|link-farm|", "|links-farm|", "|linkfarm|", "|backlinks|", "free-money.",
+    "|ads|", "|ad-track|", "|ad-tracker|", "|ad-tracking|", "|adtrack|", "|adtracker|",
+    "|adserver|", "/adserver/", "|doubleclick|", "/doubleclick/",
+    "cheap-pills.", "-pills.*/", "/viagra", "|xxx|", "|porn|", "|adult-x|", "/porn/",
     "?sessionid=", "&sessionid=", "/cgi-bin/*login", "/wp-login.",
 )
 
@@ -60,6 +65,14 @@ def whole_words(pattern: str) -> list[str]:
     return re.findall(rf"(?<=[^0-9a-z*]){TOKEN}(?=[^0-9a-z*])", pattern)
 
 
+def compile_pattern(pattern: str) -> re.Pattern:
+    in_host = len(pattern) > 2 and pattern[0] == pattern[-1] == "|"
+    parts = map(re.escape, (pattern[1:-1] if in_host else pattern).split("*"))
+    if in_host:
+        return re.compile(rf"//(?:[^/?#]*[^0-9a-z/?#])?{'[^/?#]*'.join(parts)}(?![0-9a-z])")
+    return re.compile(".*".join(parts), re.DOTALL)
+
+
 def index_patterns(patterns: Sequence[str], urls: DataFrame, url: str = "url") -> Patterns:
     """File each pattern under its rarest whole word over all ``urls``.
 
@@ -74,8 +87,7 @@ def index_patterns(patterns: Sequence[str], urls: DataFrame, url: str = "url") -
     filed: dict[str | None, tuple[re.Pattern, ...]] = {}
     for p in patterns:
         token = min(whole_words(p), key=lambda w: (counts.get(w, 0), w), default=None)
-        compiled = re.compile(".*".join(map(re.escape, p.split("*"))), re.DOTALL)
-        filed[token] = (*filed.get(token, ()), compiled)
+        filed[token] = (*filed.get(token, ()), compile_pattern(p))
     return Patterns(filed)
 
 

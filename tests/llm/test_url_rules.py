@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starloom.llm.url_rules import HostRule, index_patterns, judge_urls, whole_words
+from starloom.llm.url_rules import (SPAM_PATTERNS, HostRule, index_patterns, judge_urls,
+                                    whole_words)
 
 RULES = [HostRule("net", "/", "block"), HostRule("a.net", "/en/", "allow")]
 PATTERNS = ["/casino-*/", "//ads.", "pills*", "/Free-Money/"]
@@ -44,3 +45,17 @@ def test_patterns_are_filed_under_the_rarest_word(spark):
     filed = index_patterns(["/shop/*/sale/"], pages).by_token
     assert list(filed) == ["sale"]
     assert list(index_patterns(["*"], pages.where("false")).by_token) == [None]
+
+
+def test_spam_families_at_any_subdomain_level(spark):
+    families = ["casino-win", "best-casino", "free-bets", "betting", "ads-track", "ad-tracker", "ads",
+                "spam-farm", "link-farm", "cheap-pills", "xxx"]
+    bad = {f"https://{sub}{name}.example.com/en/1" for name in families
+           for sub in ("", "www.", "a.m.")} | {"https://royal.casino", "http://M.Casino-Win.org?x"}
+    good = {"https://uploads.example.com/", "https://m.casinova.example.com/en/",
+            "https://alphabets.example.com/", "https://farm.example.com/ads-track/free-bets",
+            "https://loads-track.example.com/", "https://example.com/a?b=.casino-win"}
+    pages = spark.createDataFrame([(u,) for u in bad | good], "url string")
+    patterns = index_patterns(SPAM_PATTERNS, pages)
+    got = pages.select("url", judge_urls("url", [], patterns).alias("j")).collect()
+    assert {r.url for r in got if r.j.verdict == "block"} == bad

@@ -63,8 +63,10 @@ def in_band(text: str, compressor: zstandard.ZstdCompressor) -> tuple[float, boo
     least = max(band.least, least_of_prose(len(data)) if latin else 0.0)
     if not least <= ratio <= band.most:
         return ratio, False
+    # The last chunk ends with the text; a text below one chunk is judged as a whole above.
+    last = len(data) - CHUNK_BYTES
     chunks = [data[i:i + CHUNK_BYTES]
-              for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+              for i in sorted({*range(0, last + 1, CHUNK_BYTES), last}) if last >= 0]
     least = PROSE_CHUNK if latin else CHUNK_BAND.least
     odd = sum(not least <= len(compressor.compress(c)) / len(c) <= CHUNK_BAND.most
               for c in chunks)

@@ -72,3 +72,13 @@ def test_strewn_signs_and_menus_are_not_prose(spark):
     got = judged(spark, [*texts, cyrillic])
     assert not any(q.base_failed for q in got)
     assert [q.kept for q in got] == [True, False, False] * 3 + [True], [q.ratio for q in got]
+
+
+def test_the_last_chunk_ends_with_the_text(spark):
+    rnd = random.Random(4)
+    syllables = [a + b for a in "bcdfghklmnprst" for b in "aeiou"]
+    prose = " ".join("".join(rnd.choice(syllables) for _ in range(3)) for _ in range(900))
+    # Made-up noise whose ratio evens out with the prose's in the whole text.
+    noise = " ".join("".join(chr(rnd.randint(0x21, 0x7E)) for _ in range(9)) for _ in range(400))
+    halves = [prose[:4096] + noise[:3900], noise[:3900] + prose[:4096], prose[:4096], prose[:5000]]
+    assert [q.kept for q in judged(spark, halves)] == [False, False, True, True]

@@ -15,7 +15,8 @@ to surrogate key). A later extract then continues every sequence from its loaded
 
 Loaded rows never change: a day that gets its first order from the new extract stays in
 ``dates_without_sales`` under its old id, and payments, items and reviews of orders loaded earlier
-are kept in tables of their own (:func:`late_rows`).
+are kept in tables of their own (:func:`late_rows`). Those that come before their order wait in
+tables of their own too (:func:`waiting_rows`) and are loaded with the batch that brings the order.
 
 A batch is prepared in full, keys included, before anything reaches the warehouse, and then
 published table by table. Started again under its name after a stop, it publishes what is missing
@@ -25,6 +26,7 @@ from the same prepared rows.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,7 @@ KEY_MAPS = {
     "unnamed_products": ("product_id", "id_product"),
 }
 LATE_TABLES = ("payments", "items", "reviews")
+BATCH_SCHEMA = "batch string, folder string"
 
 
 def key_map_location(target: str, name: str) -> str:
@@ -67,7 +70,8 @@ def key_map_location(target: str, name: str) -> str:
 
 
 def _batches(target: str) -> str:
-    """The table of prepared batches: their names and the folders that hold their rows."""
+    """The table of prepared batches: their names (null for the first load) and the folders that
+    hold their rows."""
     return f"{target.rstrip('/')}/_batches/prepared"
 
 
@@ -91,8 +95,48 @@ def _publish_key_maps(spark: SparkSession, maps: dict[str, DataFrame], target: s
             rows.write.mode("append").parquet(location)
 
 
+def _folders(spark: SparkSession, target: str) -> DataFrame:
+    spark.createDataFrame([], BATCH_SCHEMA).write.mode("ignore").parquet(_batches(target))
+    return spark.read.parquet(_batches(target))
+
+
+def _keep_aside(new: ShopSources, loaded: DataFrame, folder: str, first: dict[str, int]) -> None:
+    """Write the rows of orders in ``loaded``, and those of orders that are not known yet.
+
+    The latter are numbered from ``first`` on, so that all waiting rows stay in order of arrival.
+    """
+    known = loaded.union(new.orders.select("order_id"))
+    for name in LATE_TABLES:
+        rows = getattr(new, name)
+        rows.drop(ORD).join(loaded, "order_id", "left_semi").write.parquet(f"{folder}/late_{name}")
+        rows.withColumn(ORD, F.col(ORD) + first[name]).join(known, "order_id", "left_anti").write.parquet(
+            f"{folder}/waiting_{name}")
+
+
+def _with_waiting(spark: SparkSession, target: str,
+                  new: ShopSources) -> tuple[ShopSources, dict[str, int]]:
+    """``new`` with the rows that waited for its orders ahead of its own, and the number after
+    the last waiting row of each table."""
+    joined, after = {}, {}
+    for name in LATE_TABLES:
+        waiting, rows = waiting_rows(spark, target, name), getattr(new, name)
+        last = waiting.agg(F.max(ORD)).first()[0]
+        after[name] = 0 if last is None else last + 1
+        if last is not None:
+            joined[name] = rows.withColumn(ORD, F.col(ORD) + after[name]).unionByName(
+                waiting.join(new.orders, "order_id", "left_semi"), allowMissingColumns=True)
+    return replace(new, **joined), after
+
+
 def load_continuable(spark: SparkSession, star: StarSchema, target: str) -> DataFrame:
-    """:func:`load_warehouse` plus the key maps a later incremental load continues from."""
+    """:func:`load_warehouse` plus what a later incremental load continues from: the key maps, and
+    the payments, items and reviews whose order is still to come."""
+    if _folders(spark, target).where("batch IS NULL").isEmpty():
+        folder = f"{target.rstrip('/')}/_batches/{uuid.uuid4().hex}"
+        nothing = star.sources.orders.select("order_id").where(F.lit(False))
+        _keep_aside(star.sources, nothing, folder, dict.fromkeys(LATE_TABLES, 0))
+        spark.createDataFrame([(None, folder)], BATCH_SCHEMA).write.mode("append").parquet(
+            _batches(target))
     _publish_key_maps(spark, _key_maps(star), target)
     return load_warehouse(spark, star.tables, target)
 
@@ -177,28 +221,26 @@ def _continued(spark: SparkSession, target: str, new: ShopSources) -> StarSchema
     return StarSchema(
         orders_base=orders_base, orders_dated=dated, products_keyed=fresh,
         products_unnamed=fresh_unnamed, payment_types=new_types, persons=people,
-        customer_keys=record_keys, empty_days=empty_days, combinations=combos)
+        customer_keys=record_keys, empty_days=empty_days, combinations=combos,
+        sources=new)
 
 
 def _prepared(spark: SparkSession, target: str, new: ShopSources, batch: str) -> str:
     """The folder with all rows of ``batch``, written now unless an earlier start has done so."""
-    spark.createDataFrame([], "batch string, folder string").write.mode("ignore").parquet(
-        _batches(target))
-    found = spark.read.parquet(_batches(target)).where(F.col("batch") == batch).first()
+    found = _folders(spark, target).where(F.col("batch") == batch).first()
     if found:
         return found["folder"]
-    star = _continued(spark, target, new)
+    complete, waiting_from = _with_waiting(spark, target, new)
+    star = _continued(spark, target, complete)
     folder = f"{target.rstrip('/')}/_batches/{uuid.uuid4().hex}"
     for name, rows in star.tables.items():
         conform(rows, TABLES[name]).write.parquet(f"{folder}/{name}")
     for name, rows in _key_maps(star).items():
         rows.write.parquet(f"{folder}/keys_{name}")
     loaded = spark.read.parquet(key_map_location(target, "orders")).select("order_id")
-    for name in LATE_TABLES:
-        getattr(new, name).drop(ORD).join(loaded, "order_id", "left_semi").write.parquet(
-            f"{folder}/late_{name}")
-    spark.createDataFrame([(batch, folder)], "batch string, folder string").write.mode(
-        "append").parquet(_batches(target))
+    _keep_aside(new, loaded, folder, waiting_from)
+    spark.createDataFrame([(batch, folder)], BATCH_SCHEMA).write.mode("append").parquet(
+        _batches(target))
     return folder
 
 
@@ -209,7 +251,8 @@ def incremental_load(spark: SparkSession, target: str, new: ShopSources, batch:
     ``_ord``); ``new.customers`` holds the customer records of the new orders, ``new.products``
     all products or the new ones. ``batch`` names the extract: started again under the same name,
     the load goes on where it stopped. Fails if another batch has loaded one of the orders. Late
-    rows are reported as ``late_<table>`` with status ``'kept'``.
+    rows are reported as ``late_<table>``, rows of unknown orders as ``waiting_<table>``, both with
+    status ``'kept'``.
     """
     folder = _prepared(spark, target, new, batch)
     _publish_key_maps(spark, {name: spark.read.parquet(f"{folder}/keys_{name}")
@@ -220,13 +263,23 @@ def incremental_load(spark: SparkSession, target: str, new: ShopSources, batch:
         status = "loaded" if _holds(spark, location, rows, TABLES[name].key) else load_table(
             spark, name, rows, target, stage=False)
         report.append((name, status, spark.read.parquet(location).count()))
-    for name in LATE_TABLES:
-        if late := spark.read.parquet(f"{folder}/late_{name}").count():
-            report.append((f"late_{name}", "kept", late))
+    for name in (f"{kind}_{table}" for kind in ("late", "waiting") for table in LATE_TABLES):
+        if kept := spark.read.parquet(f"{folder}/{name}").count():
+            report.append((name, "kept", kept))
     return spark.createDataFrame(report, STATUS_SCHEMA)
 
 
 def late_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
     """``payments``, ``items`` or ``reviews`` that came after their order had been loaded."""
+    return _kept(spark, target, f"late_{name}")
+
+
+def waiting_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """``payments``, ``items`` or ``reviews`` whose order has not been loaded, ``_ord`` by arrival."""
+    loaded = spark.read.parquet(key_map_location(target, "orders")).select("order_id")
+    return _kept(spark, target, f"waiting_{name}").join(loaded, "order_id", "left_anti")
+
+
+def _kept(spark: SparkSession, target: str, name: str) -> DataFrame:
     folders = [r["folder"] for r in spark.read.parquet(_batches(target)).collect()]
-    return spark.read.parquet(*[f"{folder}/late_{name}" for folder in folders])
+    return spark.read.parquet(*[f"{folder}/{name}" for folder in folders])

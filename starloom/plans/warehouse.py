@@ -318,6 +318,7 @@ class StarSchema:
     customer_keys: DataFrame
     empty_days: DataFrame
     combinations: DataFrame
+    sources: ShopSources
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)()
@@ -427,4 +428,5 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
         customer_keys=record_keys,
         empty_days=empty_days,
         combinations=combos,
+        sources=src,
     )

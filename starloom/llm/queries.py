@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .benchmark_spans import benchmark_hits, benchmark_windows
 from .chat import as_replies, best_chats, read_chats
+from .filter_audit import audit_filters, text_failures
+from .periodic_runs import collapse_runs
 from .quality import quality
 from .sentencepiece_words import encode_pieces
+from .sequence_packing import cut_documents, pack_sequences
 from .sharding import pack_shards
 from .shingle_join import similar_groups
 from .token_counts import count_tokens
@@ -24,6 +27,7 @@ from .toxicity import Chain, toxicity, train_chain
 from .url_rules import SPAM_PATTERNS, HostRule, index_patterns, judge_urls
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 CATEGORIES = ("quality", "toxic")
 TOXIC = 0.5
@@ -137,3 +141,36 @@ def with_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of similar documents: each document's shingle count and its group's least id."""
     return similar_groups(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, in every order and language, and at what cost in good and
+    in toxic documents."""
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), "text")
+    return audit_filters(text_failures(docs).join(labels, "doc_id", "left"), "ABCDE",
+                         lost=("good", "toxic"))
+
+
+def packed_documents(spark: SparkSession, folder: str,
+                     tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens."""
+    pieces = cut_documents(table(spark, folder, "documents"), tokenizer_file(BYTE_BPE, tokenizers), 0)
+    return pack_sequences(pieces)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all of them and of the
+    text without its repetitions."""
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("at"), (-r["period"]).alias("every"))))
+    found = collapse_runs(documents).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.at")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.every")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.every")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda x: F.concat(x, F.lit("\n"))), ""), 256)
+        .alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 
 from .text_arrays import from_utf8, gather, sums, utf8
 
-KEPT_PARTS = 400_000
-LINE_PARTS = 500
+LINE_PARTS = 2000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Printable ASCII, and the first bytes of two-byte letters: none of these is white space.
@@ -25,13 +24,19 @@ _PRINTED = (np.arange(256) > 32) & (np.arange(256) < 127)
 _LETTER_LEAD = (np.arange(256) >= 0xC3) & (np.arange(256) < 0xE0)
 
 
+def _closed(data: np.ndarray) -> np.ndarray:
+    """Bytes that end a character which is surely no white space."""
+    out = _PRINTED[data]
+    out[1:] |= _LETTER_LEAD[data[:-1]]
+    return out
+
+
 def cut_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts in a row, and where each text's parts start. White space after
-    other characters is left uncut: such parts are longer, not wrong."""
+    some rarer characters is left uncut: such parts are longer, not wrong."""
     data, starts = utf8(texts)
     first = np.zeros(len(data) + 1, bool)
-    first[1:-1] = _SPACE[data[1:]] & _PRINTED[data[:-1]]
-    first[2:-1] |= _SPACE[data[2:]] & _LETTER_LEAD[data[:-2]]
+    first[1:-1] = _SPACE[data[1:]] & _closed(data)[:-1]
     first[starts] = True
     first[-1] = False
     cuts = np.append(np.flatnonzero(first), len(data))
@@ -50,42 +55,46 @@ class ByteBpe:
         added = self.library.get_added_tokens_decoder()
         if self.library.normalizer or len(added) != 1:
             raise ValueError(f"{path} is no plain byte-level tokenizer with one special string")
-        [(self.mark, token)] = added.items()
-        self.special = token.content
-        self._ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new parts, many in one call: the special string between them has one id, which
-        no other string gives."""
-        odd = [p for p in parts if self.special in p]
-        self._ids.update((p, np.array(ids, np.uint32).tobytes())
-                         for p, ids in zip(odd, self._encode(odd)))
-        parts = [p for p in parts if self.special not in p]
-        lines = [parts[i:i + LINE_PARTS] for i in range(0, len(parts), LINE_PARTS)]
-        for line, ids in zip(lines, self._encode([self.special.join(x) for x in lines])):
-            ids = np.array(ids, np.uint32)
-            data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
-            self._ids.update(zip(line, (data[a:b] for a, b in zip(
-                [0, *(m + 4 for m in marks)], [*marks, len(data)]))))
+        self.special = next(iter(added.values())).content
+        # Byte-level vocabularies write each byte as one character.
+        vocabulary = self.library.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts laid end to end, and each one's number of ids."""
+        found = [np.array(e.ids, np.uint32)
+                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([*map(len, found)], np.int64)
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct parts, where each one's ids start and how many there are.
+
+        Parts that start with white space and end without it are encoded in long lines, where the
+        tokens' bytes tell which part they belong to; the others one by one.
+        """
+        data, at = utf8(parts)
+        joined = (_SPACE[data[at[:-1]]] & _closed(data)[at[1:] - 1]
+                  & ~pc.match_substring(parts, self.special).to_numpy(zero_copy_only=False))
+        data, at = utf8(parts.filter(pa.array(joined)))
+        cuts = [*at[:-1:LINE_PARTS].tolist(), len(data)]
+        ids, _ = self._encode([data[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:])])
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), at[1:]) + 1
+        alone, n_alone = self._encode(parts.filter(pa.array(~joined)).to_pylist())
+        lengths, starts = np.zeros((2, len(parts)), np.int64)
+        lengths[joined], lengths[~joined] = np.diff(ends, prepend=0), n_alone
+        starts[joined] = ends - lengths[joined]
+        starts[~joined] = len(ids) + np.cumsum(n_alone) - n_alone
+        return np.concatenate((ids, alone)), starts, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, and where each text's ids start."""
-        parts, starts = cut_parts(texts)
+        parts, firsts = cut_parts(texts)
         parts = pc.dictionary_encode(parts)
         codes = parts.indices.to_numpy(zero_copy_only=False)
-        distinct = parts.dictionary.to_pylist()
-        if len(self._ids) > KEPT_PARTS:
-            self._ids.clear()
-        self._learn([p for p in distinct if p not in self._ids])
-        coded = [self._ids[p] for p in distinct]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        ids = np.frombuffer(b"".join(coded), np.uint32)
-        tokens = sums(lengths[codes], starts)
-        return (ids[gather(np.cumsum(lengths) - lengths, lengths, codes)],
-                np.concatenate(([0], np.cumsum(tokens))))
+        ids, starts, lengths = self._encode_parts(parts.dictionary)
+        tokens = sums(lengths[codes], firsts)
+        return ids[gather(starts, lengths, codes)], np.concatenate(([0], np.cumsum(tokens)))
 
 
 @functools.lru_cache(maxsize=2)

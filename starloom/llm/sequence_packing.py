@@ -23,6 +23,7 @@ from .byte_bpe import byte_bpe
 from .text_arrays import slices, text_column
 
 SEQUENCE_TOKENS = 2048
+SLICE_BYTES = 8 << 20
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS,
@@ -36,7 +37,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(tokenizer)
-        for batch in slices(batches, text_column_name):
+        for batch in slices(batches, text_column_name, SLICE_BYTES):
             ids, starts = bpe.encode(text_column(batch, text_column_name))
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))

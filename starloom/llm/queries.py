@@ -100,13 +100,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_chain(spark: SparkSession, folder: str) -> Chain:
     """The chain trained on the labelled documents: their quality first, then toxicity."""
-    labels = table(spark, folder, "labels").select("doc_id", *CATEGORIES)
-    texts = table(spark, folder, "documents").select("doc_id", "text")
-    return train_chain(texts.join(labels, "doc_id"), CATEGORIES)
+    return train_chain(table(spark, folder, "documents"), table(spark, folder, "labels"), CATEGORIES)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability of being toxic, and the verdict."""
+    """Every document's probability of being toxic, and the verdict; null if no document is labelled."""
     scored = table(spark, folder, "documents").select(
         "doc_id", toxicity("text", toxicity_chain(spark, folder)).alias("scores"))
     return scored.select("doc_id", F.col("scores.quality").alias("good_quality"),

@@ -24,10 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier chain, trained on the labelled ones, finds not toxic."""
-    labels = table(spark, folder, "labels").select("doc_id", *CATEGORIES)
-    chain = train_chain(docs.select("doc_id", "text").join(labels, "doc_id"), CATEGORIES)
-    return docs.where(toxicity("text", chain)["toxic"] < TOXIC)
+    """Documents that the classifier chain, trained on the labelled ones, doesn't find toxic: all of
+    them if none is labelled. Null and empty texts stay."""
+    chain = train_chain(docs, table(spark, folder, "labels"), CATEGORIES)
+    return docs.where(F.coalesce(toxicity("text", chain)["toxic"] < TOXIC, F.lit(True)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece ids of every document."""
+    """SentencePiece ids of every document; null and empty texts have none."""
     return with_pieces(docs)
 
 

@@ -109,3 +109,9 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     gap = end - start
     return (F.extract(F.lit("DAY"), gap) * 86_400 + F.extract(F.lit("HOUR"), gap) * 3_600
             + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+
+
+def clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970 to ``ts`` as its clock reads, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (seconds_between(epoch, _col(ts).cast("timestamp_ntz")) * 1_000_000).cast("long")

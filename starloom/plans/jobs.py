@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import dates as D
 from ..operators import cleaning as C
 from ..operators import joins as JN
+from ..operators import timelines as TL
 from ..operators.keys import guarded_positional_key, positional_key
 from ..session import scratch_path
 from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_table
@@ -505,3 +506,40 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of first purchase: the persons who order again in each later month."""
     return R.customer_cohort_retention(_t(spark, folder, "shop_orders"),
                                        _t(spark, folder, "shop_customers"))
+
+
+# ------------------------------------------------------------------- along time
+
+def product_price_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sold unit's price beside the price its product last sold for."""
+    units = C.exact_distinct(_t(spark, folder, "shop_order_items"))
+    sold = units.join(_t(spark, folder, "shop_orders").select(
+        "order_id", F.col("order_purchase_timestamp").alias("sold_at")), "order_id")
+    return TL.with_last_before(sold.select("order_id", "order_item_id", "product_id", "price", "sold_at"),
+                               "product_id", "sold_at", "price", "last_sold_at", "last_price")
+
+
+def orders_in_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: the most orders under way at the same time, and when that was.
+
+    An order is under way from its purchase to its delivery or, while that is open, to the promised date.
+    """
+    orders = _t(spark, folder, "shop_orders").select(
+        "order_id", F.col("order_purchase_timestamp").alias("placed"),
+        F.coalesce("order_delivered_customer_date", "order_estimated_delivery_date").alias("done"))
+    served = _t(spark, folder, "shop_order_items").select("order_id", "seller_id").distinct()
+    return TL.most_at_once(served.join(orders, "order_id"), "seller_id", "placed", "done").select(
+        "seller_id", F.col("peak").cast("long").alias("peak_orders"), "peak_start", "peak_end")
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each user, separated by more than 30 minutes without an event."""
+    events = _t(spark, folder, "events").distinct().withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    bought = F.coalesce((F.col("event_type") == "purchase").cast("long"), F.lit(0))
+    return TL.sessions(events, "user_id", "ts", 30 * 60, {"events": F.lit(1), "purchases": bought})
+
+
+def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each user gets from viewing through clicking to purchasing within a day."""
+    events = _t(spark, folder, "events").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    return TL.funnel(events, "user_id", "ts", "event_type", ["view", "click", "purchase"], 24 * 3600)

@@ -13,7 +13,7 @@ from starloom.sources.tables import SHOP_TABLES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SHOP_TABLES:
+    for t in (*SHOP_TABLES, "events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -107,7 +107,7 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     session's time zone: zone-less timestamps know no clock changes."""
     start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
     gap = end - start
-    return (F.extract(F.lit("DAY"), gap) * 86_400 + F.extract(F.lit("HOUR"), gap) * 3_600
+    return (F.extract(F.lit("DAY"), gap).cast("long") * 86_400 + F.extract(F.lit("HOUR"), gap) * 3_600
             + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
 
 

@@ -3,6 +3,7 @@
 * :func:`stream_csv_to_table` - files landing in a folder are appended to a raw Parquet table.
 * :func:`dedup_stream_to_table` - rows re-sent under an already seen identity are dropped.
 * :func:`daily_counts_stream` - a running count per purchase day that late rows still update.
+* :func:`unpaid_orders` - orders whose payment doesn't arrive in time, from two streams.
 
 Every job keeps its progress in a checkpoint folder; started again with the same folder it
 continues where it stopped. The file sink commits each micro-batch through its own log, so a
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.dates import clock_micros
 from ..sources.csv import NULL_TOKENS
 
 
@@ -100,3 +102,25 @@ def daily_counts_stream(stream: DataFrame, ts_col: str, target: str, checkpoint:
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def unpaid_orders(orders: DataFrame, payments: DataFrame, hours: int, disorder: str) -> DataFrame:
+    """Orders without a payment until ``hours`` after their purchase, as two streams tell.
+
+    ``orders`` has ``order_id`` and ``order_purchase_timestamp``, ``payments`` ``order_id`` and ``paid_at``.
+    A payment after the deadline doesn't count. An order is reported once, when both streams have moved
+    past its deadline by ``disorder`` (such as ``30 days``): no row that lags its stream's newest by less is
+    missed, whichever stream is ahead. Rows without a time count for nothing. State holds the orders whose
+    deadline isn't past yet, and the payments seen.
+    """
+    # Watermarks need instants; clock times are read as if in UTC, so no clock change moves them.
+    due = F.timestamp_micros(clock_micros("order_purchase_timestamp") + hours * 3_600_000_000)
+    placed = (orders.where(F.col("order_purchase_timestamp").isNotNull())
+              .select("order_id", "order_purchase_timestamp", due.alias("due")).withWatermark("due", disorder))
+    paid = (payments.where(F.col("paid_at").isNotNull())
+            .select(F.col("order_id").alias("paid_order"), F.timestamp_micros(clock_micros("paid_at")).alias("paid"))
+            .withWatermark("paid", disorder))
+    on_time = (F.col("order_id") == F.col("paid_order")) & (F.col("paid") <= F.col("due"))
+    return placed.join(paid, on_time, "left_outer").where(F.col("paid").isNull()).select(
+        "order_id", "order_purchase_timestamp",
+        (F.col("order_purchase_timestamp") + F.expr(f"INTERVAL '{int(hours)}' HOUR")).alias("deadline"))

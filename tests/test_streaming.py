@@ -8,10 +8,12 @@ import os
 from pyspark.sql import types as T
 
 from starloom.streaming.ingest import (
+    append_to_table,
     daily_counts_stream,
     dedup_stream_to_table,
     parquet_stream,
     stream_csv_to_table,
+    unpaid_orders,
 )
 
 SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
@@ -81,3 +83,35 @@ def test_daily_counts_include_late_rows(spark, scratch):
     got = {r.purchase_date: r.orders for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert got[dt.date(2022, 1, 1)] == 6
     assert sum(got.values()) == 18
+
+
+def test_unpaid_orders_wait_for_late_payments(spark, scratch):
+    os.makedirs(f"{scratch}/orders"), os.makedirs(f"{scratch}/payments")
+    day = dt.datetime(2024, 5, 1)
+    orders = [[("paid", day), ("late", day)], [("early", day), ("never", day + dt.timedelta(days=3))],
+              [("end", day + dt.timedelta(days=90))], [("end", day + dt.timedelta(days=90))]]
+    # Payments of the first orders come batches later, in no order of time.
+    payments = [[("early", day + dt.timedelta(hours=1)), ("unknown", day)], [("late", day + dt.timedelta(hours=37))],
+                [("paid", day + dt.timedelta(hours=36)), ("paid", day + dt.timedelta(hours=36)), ("paid", None)],
+                [("end", day + dt.timedelta(days=90))]]
+
+    def run(batches: range) -> None:
+        for name, rows, column in (("orders", orders, "order_purchase_timestamp"), ("payments", payments, "paid_at")):
+            for i in batches:
+                df = spark.createDataFrame(rows[i], f"order_id string, {column} timestamp_ntz").coalesce(1)
+                df.write.parquet(f"{scratch}/staging-{name}-{i}")
+                [part] = [p for p in os.listdir(f"{scratch}/staging-{name}-{i}") if p.endswith(".parquet")]
+                os.rename(f"{scratch}/staging-{name}-{i}/{part}", f"{scratch}/{name}/b{i}.parquet")
+        streams = [parquet_stream(spark, f"{scratch}/{name}", spark.read.parquet(f"{scratch}/{name}").schema)
+                   for name in ("orders", "payments")]
+        append_to_table(unpaid_orders(*streams, 36, "30 days"), f"{scratch}/t", f"{scratch}/c").awaitTermination()
+
+    run(range(2))
+    assert spark.read.parquet(f"{scratch}/t").count() == 0
+    run(range(2, 4))
+    # One more micro-batch lets the time that the last rows brought take effect.
+    orders.append(orders[-1]), payments.append(payments[-1])
+    run(range(4, 5))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect())
+    assert got == [("late", day, day + dt.timedelta(hours=36)),
+                   ("never", day + dt.timedelta(days=3), day + dt.timedelta(days=3, hours=36))]

@@ -14,12 +14,14 @@ from ..functions import dates as D
 from ..operators import cleaning as C
 from ..operators import joins as JN
 from ..operators import timelines as TL
+from ..operators.centrality import centrality
 from ..operators.keys import guarded_positional_key, positional_key
 from ..session import scratch_path
 from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_table
 from . import checks as K
 from . import marts as M
 from . import reports as R
+from . import rollup as RU
 from .load import load_warehouse
 from .schema import TABLES
 from .warehouse import (
@@ -543,3 +545,18 @@ def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How far each user gets from viewing through clicking to purchasing within a day."""
     events = _t(spark, folder, "events").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
     return TL.funnel(events, "user_id", "ts", "event_type", ["view", "click", "purchase"], 24 * 3600)
+
+
+# ------------------------------------------------------------------- kept or iterated results
+
+def revenue_rollup(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Revenue and buyers by state, category and month with every subtotal, stored per month."""
+    store = store or scratch_path(spark, "revenue")
+    RU.store_months(RU.monthly_revenue(read_shop_sources(spark, folder)), store)
+    return RU.revenue_totals(spark, store)
+
+
+def product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each product is among purchases made together."""
+    return centrality(bought_together(spark, folder), "product_a", "product_b", "orders_both").select(
+        F.col("node").alias("product_id"), F.col("partners").cast("long").alias("partners"), "score")

@@ -19,6 +19,7 @@ from ..operators.keys import guarded_positional_key, positional_key
 from ..session import scratch_path
 from ..sources.tables import ORD, SHOP_TABLES, read_shop_sources, read_shop_table
 from . import checks as K
+from . import clustered as CL
 from . import marts as M
 from . import reports as R
 from . import rollup as RU
@@ -560,3 +561,12 @@ def product_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is among purchases made together."""
     return centrality(bought_together(spark, folder), "product_a", "product_b", "orders_both").select(
         F.col("node").alias("product_id"), F.col("partners").cast("long").alias("partners"), "score")
+
+
+def clustered_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the sales fact clustered by purchase date and product; reports each file's ranges."""
+    target = target or scratch_path(spark, "clustered-sales")
+    star = _star(spark, folder)
+    dates = star.dim_order_dates().select("orders_date_id", "order_purchase_date")
+    CL.write_clustered(star.fct_sales().join(dates, "orders_date_id", "left"), target)
+    return CL.file_ranges(spark, target)

@@ -21,49 +21,59 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stage_table
 from .text_arrays import Words, gather, letter_words, slices, text_column
 
 SAMPLE_EVERY = 8
-MAX_ITEM_BYTES = 256 << 20
+#: Windows that one search carries: about 60 MB for each task, and 400 MB on the driver while it is prepared.
+MAX_WINDOWS = 1_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 RESULT = ("n_words long, n_hit long, items array<string>, "
-          "kept array<struct<start:int,length:int>>")
+          "kept array<struct<start:int,length:int>>, spans array<struct<start:int,length:int>>")
 
 
 @dataclass(frozen=True)
 class Windows:
     """Distinct windows as rows of word numbers (from 1, right-aligned, 0 before shorter ones)
-    and the items that hold them: ``items[first[w]:first[w + 1]]``."""
+    and the numbers of the items that hold them: ``items[first[w]:first[w + 1]]``."""
 
     vocabulary: pa.Array
     words: np.ndarray
     first: np.ndarray
     items: np.ndarray
+    names: np.ndarray
 
 
 def benchmark_windows(items: DataFrame, size: int = 10, id_column: str = "item_id") -> Windows:
     """Windows of ``size`` consecutive words of every item; a shorter item is one window, one
     without words (or a null text) has none.
 
-    The windows go to every task, so items of more than ``MAX_ITEM_BYTES`` are refused; search
-    for such a collection in parts.
+    The windows go to every task, so items with more than ``MAX_WINDOWS`` words are refused;
+    :func:`with_benchmark_hits` searches for such a collection in parts.
     """
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark texts hold {total} bytes; pass at most {MAX_ITEM_BYTES}")
+    n_words = items.agg(F.sum(_item_words())).first()[0] or 0
+    if n_words > MAX_WINDOWS:
+        raise ValueError(f"benchmark texts hold {n_words} words; search for at most {MAX_WINDOWS} at once")
     rows = items.select(F.col(id_column).cast("string"), F.coalesce("text", F.lit(""))).collect()
     words = letter_words(pa.array([r[1] for r in rows], pa.large_string()))
-    found: dict[tuple, set[str]] = {}
-    for (name, _), a, b in zip(rows, words.starts, words.starts[1:]):
-        own = (words.codes[a:b] + 1).tolist()
-        for i in range(max(1, len(own) - size + 1) if own else 0):
-            found.setdefault(tuple(own[i:i + size]), set()).add(str(name))
-    table = np.zeros((len(found), size), np.int64)
-    for row, window in zip(table, found):
-        row[size - len(window):] = window
-    held = [sorted(names) for names in found.values()]
-    return Windows(words.vocabulary, table, np.cumsum([0, *map(len, held)]),
-                   np.array([n for names in held for n in names], object))
+    lengths = np.diff(words.starts)
+    held = np.where(lengths > 0, np.maximum(1, lengths - size + 1), 0)
+    item = np.repeat(np.arange(len(rows)), held)
+    # Each window ends at ``last``; what lies before its item is no part of it.
+    last = gather(words.starts[:-1] + np.minimum(lengths, size) - 1, held, np.arange(len(rows)))
+    at = last[:, None] + np.arange(1 - size, 1)
+    codes = np.append(words.codes, 0).astype(np.int32)
+    windows = np.where(at >= words.starts[item][:, None], codes[np.maximum(at, 0)] + 1, 0).astype(np.int32)
+    distinct, which = np.unique(windows, axis=0, return_inverse=True)
+    names, number = np.unique(np.array([str(r[0]) for r in rows], object), return_inverse=True)
+    pairs = np.unique(np.stack((which.reshape(-1), number[item]), 1), axis=0)
+    return Windows(words.vocabulary, distinct, np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)),
+                   pairs[:, 1].astype(np.int32), names)
+
+
+def _item_words() -> Column:
+    """An item's number of words, which it has no more windows than."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD.pattern))
 
 
 class WaveletTree:
@@ -185,10 +195,16 @@ def kept_parts(text: str, hit: np.ndarray) -> list[dict]:
     return parts
 
 
+def word_spans(hit: np.ndarray) -> list[dict]:
+    """Runs of hit words, by number."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0])))).tolist()
+    return [{"start": a, "length": b - a} for a, b in zip(edges[::2], edges[1::2])]
+
+
 def benchmark_hits(text: str | Column, windows: Windows) -> Column:
     """A struct for each whole text: its words, how many of them lie inside an occurrence of a
-    benchmark window, the sorted ids of the items found, and the character ranges to keep (null
-    where nothing was found). Words are letters and digits with A-Z lower-cased; null and empty
+    benchmark window, the sorted ids of the items found, the character ranges to keep and the runs of
+    hit words (both null where nothing was found). Words are letters and digits with A-Z lower-cased; null and empty
     texts have none."""
     lengths = (windows.words > 0).sum(1)
 
@@ -208,15 +224,15 @@ def benchmark_hits(text: str | Column, windows: Windows) -> Column:
             found: dict[int, set[str]] = {}
             for d, w in np.unique(np.stack((doc, which), 1), axis=0).tolist():
                 found.setdefault(d, set()).update(
-                    windows.items[windows.first[w]:windows.first[w + 1]])
+                    windows.names[windows.items[windows.first[w]:windows.first[w + 1]]])
             for d, (a, b) in enumerate(zip(words.starts, words.starts[1:])):
                 if d in found:
                     own = hit[a:b]
                     out.append((b - a, int(own.sum()), sorted(found[d]),
-                                kept_parts(texts[d].as_py(), own)))
+                                kept_parts(texts[d].as_py(), own), word_spans(own)))
                 else:
-                    out.append((b - a, 0, [], None))
-        return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "kept"])
+                    out.append((b - a, 0, [], None, None))
+        return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "kept", "spans"])
 
     return search(F.col(text) if isinstance(text, str) else text)
 
@@ -226,3 +242,40 @@ def without_hits(text: str | Column, hits: Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     return F.when(hits["kept"].isNull(), text).otherwise(F.array_join(F.transform(
         hits["kept"], lambda part: F.substring(text, part["start"], part["length"])), ""))
+
+
+def with_benchmark_hits(docs: DataFrame, items: DataFrame, name: str = "hits", size: int = 10,
+                        text_column_name: str = "text", max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """``docs`` with :func:`benchmark_hits` of all ``items``, however many there are.
+
+    Up to ``max_windows`` words of items are searched for at once. A larger collection is dealt into parts by a
+    hash of the text; each part is one pass over the documents, written to the shared folder, and the
+    spans that they find are merged. The result is the same.
+    """
+    n_words = items.agg(F.sum(_item_words())).first()[0] or 0
+    parts = -(-n_words // max_windows)
+    if parts <= 1:
+        return docs.withColumn(name, benchmark_hits(text_column_name, benchmark_windows(items, size)))
+    # Twice as many parts leave room for uneven ones.
+    parts *= 2
+    found = [f"_hits_{i}" for i in range(parts)]
+    rows = docs
+    for i, column in enumerate(found):
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == i)
+        rows = stage_table(rows.withColumn(column, benchmark_hits(
+            text_column_name, benchmark_windows(part, size)).dropFields("kept")), "benchmark-part")
+
+    @F.pandas_udf(RESULT)
+    def merge(texts: pd.Series, n_words: pd.Series, names: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, n, held, runs in zip(texts, n_words, names, spans):
+            hit = np.zeros(n, bool)
+            for run in runs:
+                hit[run["start"]:run["start"] + run["length"]] = True
+            out.append((n, int(hit.sum()), sorted(held), kept_parts(text, hit), word_spans(hit))
+                       if len(runs) else (n, 0, [], None, None))
+        return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "kept", "spans"])
+
+    spans = F.flatten(F.array(*[F.coalesce(F.col(c)["spans"], F.array()) for c in found]))
+    names = F.array_distinct(F.flatten(F.array(*[F.col(c)["items"] for c in found])))
+    return rows.withColumn(name, merge(text_column_name, F.col(found[0])["n_words"], names, spans)).drop(*found)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from .benchmark_spans import benchmark_hits, benchmark_windows
+from .benchmark_spans import with_benchmark_hits
 from .chat import as_replies, best_chats, read_chats
 from .filter_audit import audit_filters, text_failures
 from .periodic_runs import collapse_runs
@@ -75,7 +75,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("text"))
     return pack_shards(rows, SHARDS, "doc_id", F.col("size"), F.col("text")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.lit(None).cast("int").alias("grown_shard"), "cut")
 
 
 def document_token_counts(spark: SparkSession, folder: str,
@@ -114,9 +114,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie inside a benchmark passage, and the items found."""
-    windows = benchmark_windows(table(spark, folder, "benchmark"))
-    return (table(spark, folder, "documents")
-            .select("doc_id", benchmark_hits("text", windows).alias("hits"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return (with_benchmark_hits(docs, table(spark, folder, "benchmark"))
             .select("doc_id", "hits.n_words", "hits.n_hit",
                     F.size("hits.items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),

@@ -88,37 +88,41 @@ def best_fit_decreasing(sizes: list[int], capacity: int, shards: int | None = No
     return out
 
 
-def pack_shards(rows: DataFrame, shards: int, id_column: str, size: Column,
-                group: Column) -> DataFrame:
-    """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each
-    shard), shard sizes being near equal.
-
-    Rows with equal ``group`` values (null is one) share a shard unless together they exceed
-    an even share. Placement works on sums: at most about ``3 * shards * BUNDLES_PER_SHARD``
+def pack_shards(rows: DataFrame, shards: int | None, id_column: str, size: Column,
+                group: Column, capacity: int | None = None) -> DataFrame:
+    """``rows`` with ``shard`` (from 0), ``slot`` (gapless from 0 in each shard) and ``cut``.
+
+    Either ``shards`` says how many there are, and their sizes come out near equal, or ``capacity`` says
+    how much one holds, and as few are opened as best-fit needs. Rows with equal ``group`` values (null is
+    one) share a shard unless together they exceed an even share or the capacity: no packing keeps
+    such a group whole, so it is cut and its rows say so. Placement works on sums: at most about ``3 * shards * BUNDLES_PER_SHARD``
     rows of them, whatever the input. Slots are numbered inside a bundle or piece only. Null
     sizes count 0; ids should be unique for slots to be repeatable. ``rows`` is written once to
     the shared folder, so pass only the columns that the result needs; columns named
-    ``_pack_*``, ``shard`` or ``slot`` are replaced.
+    ``_pack_*``, ``shard``, ``slot`` or ``cut`` are replaced.
     """
     spark = rows.sparkSession
-    columns = [c for c in rows.columns if c not in ("shard", "slot") and c[:6] != "_pack_"]
-    bundles = shards * BUNDLES_PER_SHARD
+    columns = [c for c in rows.columns if c not in ("shard", "slot", "cut") and c[:6] != "_pack_"]
+    if (shards is None) == (capacity is None):
+        raise ValueError("pass either the number of shards or the capacity of one")
     staged = stage_table(rows.select(
         *[rows[c] for c in columns], F.coalesce(size, F.lit(0)).cast("long").alias("_pack_size"),
-        F.xxhash64(group).alias("_pack_group")), "shard-rows").withColumn(
-            "_pack_bundle", F.pmod("_pack_group", F.lit(bundles)))
+        F.xxhash64(group).alias("_pack_group")), "shard-rows")
     weight = F.sum("_pack_size").alias("n")
+    # Pieces of a cut group must fit, so even a small table has bundles well below the capacity.
+    bundles = BUNDLES_PER_SHARD * (shards or -(-(staged.agg(weight).first().n or 1) // capacity))
+    staged = staged.withColumn("_pack_bundle", F.pmod("_pack_group", F.lit(bundles)))
     by_bundle = staged.groupBy("_pack_bundle").agg(weight).collect()
     total = sum(r.n for r in by_bundle)
-    capacity, light = -(-total // shards), -(-total // bundles)
+    capacity, light = capacity or -(-total // shards), -(-total // bundles)
 
     # Groups above the mean bundle: fewer than there are bundles.
     crowded = spark.createDataFrame([(r[0],) for r in by_bundle if r.n > light],
                                     "_pack_bundle long")
     heavy = dict(staged.join(F.broadcast(crowded), "_pack_bundle", "left_semi")
                  .groupBy("_pack_group").agg(weight).where(F.col("n") > light).collect())
-    cuts = spark.createDataFrame([(g, -(-n // light)) for g, n in heavy.items()],
-                                 "_pack_group long, _pack_pieces long")
+    cuts = spark.createDataFrame([(g, -(-n // light), n > capacity) for g, n in heavy.items()],
+                                 "_pack_group long, _pack_pieces long, cut boolean")
     single = F.col("_pack_pieces").isNull()
     cells = (staged.join(F.broadcast(cuts), "_pack_group", "left")
              .withColumn("_pack_owner", F.when(single, F.col("_pack_bundle"))
@@ -136,7 +140,7 @@ def pack_shards(rows: DataFrame, shards: int, id_column: str, size: Column,
             (owner, piece, n, count))
     placed = best_fit_decreasing([sum(c[2] for c in cs) for cs in items.values()],
                                  capacity, shards)
-    filled, places = [0] * shards, []
+    filled, places = [0] * (max(placed, default=0) + 1), []
     for shard, members in zip(placed, items.values()):
         for owner, piece, _, count in members:
             places.append((owner, piece, shard, filled[shard]))
@@ -146,4 +150,4 @@ def pack_shards(rows: DataFrame, shards: int, id_column: str, size: Column,
     rank = F.row_number().over(Window.partitionBy("_pack_owner", "_pack_piece").orderBy(id_column))
     return (cells.join(F.broadcast(where), ["_pack_owner", "_pack_piece"])
             .withColumn("slot", F.col("_pack_first") + rank - 1)
-            .select(*columns, "shard", "slot"))
+            .select(*columns, "shard", "slot", F.coalesce("cut", F.lit(False)).alias("cut")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.benchmark_spans import benchmark_hits, benchmark_windows, without_hits
+from starloom.llm.benchmark_spans import (MAX_WINDOWS, benchmark_hits, benchmark_windows, with_benchmark_hits,
+                                          without_hits)
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -67,3 +69,18 @@ def test_items_with_words_that_no_document_has(spark):
     df = spark.createDataFrame([("c a b c x",)], "text string")
     hit = df.select(benchmark_hits("text", benchmark_windows(items, 3)).alias("h")).first().h
     assert (hit.n_hit, hit["items"]) == (3, ["1"])
+
+
+def test_a_search_in_parts_finds_the_same(spark):
+    rnd = random.Random(11)
+    pick = lambda n: " ".join(rnd.choice("abcdefgh") for _ in range(n))
+    items = [(i, pick(rnd.randint(0, 12))) for i in range(12)] + [(20, None), (21, "same a b c"), (22, "same a b c")]
+    texts = [pick(rnd.randint(0, 80)) for _ in range(60)] + [None, "x same a b c d", "..."]
+    held = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "doc_id long, text string, hits string")
+    whole = with_benchmark_hits(docs, held, size=3)
+    parts = with_benchmark_hits(docs, held, size=3, max_windows=40)
+    assert parts.columns == ["doc_id", "text", "hits"]
+    assert parts.orderBy("doc_id").collect() == whole.orderBy("doc_id").collect()
+    with pytest.raises(ValueError, match="words"):
+        benchmark_windows(spark.range(2).selectExpr("id AS item_id", f"repeat('w ', {MAX_WINDOWS}) AS text"))

@@ -63,6 +63,28 @@ def test_a_group_larger_than_a_shard_is_cut(spark):
     sizes, groups = pack(spark, rows)
     assert max(sizes.values()) - min(sizes.values()) <= 0.02 * sum(sizes.values()) / 4
     assert sum(len(s) > 1 for s in groups.values()) == 1
+    df = spark.createDataFrame(rows, "doc_id long, text string, cut string")
+    cut = pack_shards(df, 4, "doc_id", F.octet_length("text"), F.col("text")).where("cut")
+    assert {r.text for r in cut.collect()} == {"same text again"} and cut.count() == 2000
+
+
+@pytest.mark.parametrize("capacity", [3000, 20_000])
+def test_a_capacity_opens_as_few_shards_as_needed(spark, capacity):
+    rnd = random.Random(capacity)
+    sizes = [rnd.randint(1, 900) for _ in range(300)]
+    rows = spark.createDataFrame([(i, n, i // 2) for i, n in enumerate(sizes)], "id long, n int, pair long")
+    packed = pack_shards(rows, None, "id", F.col("n"), F.col("pair"), capacity).collect()
+    held, shards = defaultdict(int), defaultdict(set)
+    for r in packed:
+        held[r.shard] += r.n
+        shards[r.pair].add(r.shard)
+    assert len(packed) == 300 and max(held.values()) <= capacity and not any(r.cut for r in packed)
+    assert all(len(s) == 1 for s in shards.values()) and set(held) == set(range(len(held)))
+    # One by one, best fit opens as many.
+    pairs = [a + b for a, b in zip(sizes[::2], sizes[1::2])]
+    assert len(held) <= max(plain_best_fit(pairs, capacity)) + 1
+    with pytest.raises(ValueError, match="either"):
+        pack_shards(rows, 3, "id", F.col("n"), F.col("pair"), capacity)
 
 
 def test_empty_table_and_only_nulls(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from starloom.llm.url_rules import (SPAM_PATTERNS, HostRule, index_patterns, judge_urls,
+import random
+
+from starloom.llm.url_rules import (SPAM_PATTERNS, HostRule, compile_pattern, index_patterns, judge_urls,
                                     whole_words)
 
 RULES = [HostRule("net", "/", "block"), HostRule("a.net", "/en/", "allow")]
@@ -59,3 +61,18 @@ def test_spam_families_at_any_subdomain_level(spark):
     patterns = index_patterns(SPAM_PATTERNS, pages)
     got = pages.select("url", judge_urls("url", [], patterns).alias("j")).collect()
     assert {r.url for r in got if r.j.verdict == "block"} == bad
+
+
+def test_ten_thousand_patterns_judge_like_running_each(spark):
+    rnd = random.Random(6)
+    words = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "ino", "ort", "7")]
+    pick = lambda: rnd.choice(words)
+    forms = [lambda: f"/{pick()}-{pick()}/", lambda: f"|{pick()}-{pick()}|", lambda: f"{pick()}.*/{pick()}?",
+             lambda: f"/{pick()}*{pick()}/", lambda: f"{pick()}{pick()}{pick()}", lambda: f"?{pick()}={pick()}&"]
+    patterns = [rnd.choice(forms)() for _ in range(10_000)]
+    urls = [f"http://{pick()}-{pick()}.{pick()}.org/{pick()}/{pick()}-{pick()}/{pick()}?{pick()}={pick()}&x"
+            for _ in range(150)]
+    index = index_patterns(patterns, spark.createDataFrame([(u,) for u in urls], "url string"))
+    each = [compile_pattern(p) for p in set(patterns)]
+    expected = [any(p.search(u) for p in each) for u in urls]
+    assert [index.match(u) for u in urls] == expected and 0 < sum(expected) < len(urls)

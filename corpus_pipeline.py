@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.benchmark_spans import benchmark_hits, benchmark_windows, without_hits
+from starloom.llm.benchmark_spans import with_benchmark_hits, without_hits
 from starloom.llm.quality import quality
 from starloom.llm.queries import CATEGORIES, TOXIC, table, with_pieces
 from starloom.llm.shingle_join import similar_groups
@@ -38,9 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without their benchmark passages; one that holds nothing else stays, empty."""
-    hits = benchmark_hits("text", benchmark_windows(table(spark, folder, "benchmark")))
-    return docs.withColumn("text", without_hits("text", hits)).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    found = with_benchmark_hits(docs, table(spark, folder, "benchmark"), "_hits")
+    return found.withColumn("text", without_hits("text", F.col("_hits"))).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

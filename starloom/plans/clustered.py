@@ -21,7 +21,8 @@ def _interval(value: Column, bounds: Column) -> Column:
 
 def _interleaved(x: Column, y: Column, bits: int) -> Column:
     """The place of tile (x, y) on a Z-shaped curve, on which near tiles stay near."""
-    return sum(F.getbit(v, F.lit(i)).cast("long") * (1 << (2 * i + j)) for i in range(bits) for j, v in enumerate((y, x)))
+    return sum(F.getbit(value, F.lit(i)).cast("long") * (1 << (2 * i + j))
+               for i in range(bits) for j, value in enumerate((y, x)))
 
 
 def write_clustered(sales: DataFrame, path: str) -> None:

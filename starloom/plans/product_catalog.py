@@ -107,7 +107,8 @@ def update_products(spark: SparkSession, delivery: DataFrame, target: str) -> No
         return _rows(new.withColumn("id_product", F.col("id_product") + top.get(named, 0)), named)
 
     kept = F.coalesce("named", F.lit(False)) == has_category
-    changed = [_rows(found.where(has_category & kept), True), _rows(found.where(~has_category & F.col("named").isNotNull()), False),
+    changed = [_rows(found.where(has_category & kept), True),
+               _rows(found.where(~has_category & F.col("named").isNotNull()), False),
                numbered(found.where(has_category & ~kept), True),
                numbered(found.where(~has_category & F.col("named").isNull()), False)]
     rows = changed[0]

@@ -95,8 +95,8 @@ def pack_shards(rows: DataFrame, shards: int | None, id_column: str, size: Colum
     Either ``shards`` says how many there are, and their sizes come out near equal, or ``capacity`` says
     how much one holds, and as few are opened as best-fit needs. Rows with equal ``group`` values (null is
     one) share a shard unless together they exceed an even share or the capacity: no packing keeps
-    such a group whole, so it is cut and its rows say so. Placement works on sums: at most about ``3 * shards * BUNDLES_PER_SHARD``
-    rows of them, whatever the input. Slots are numbered inside a bundle or piece only. Null
+    such a group whole, so it is cut and its rows say so. Placement works on sums: at most about
+    ``3 * shards * BUNDLES_PER_SHARD`` rows of them, whatever the input. Slots are numbered inside a bundle or piece only. Null
     sizes count 0; ids should be unique for slots to be repeatable. ``rows`` is written once to
     the shared folder, so pass only the columns that the result needs; columns named
     ``_pack_*``, ``shard``, ``slot`` or ``cut`` are replaced.

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ from .schema import LOAD_ORDER, TABLES
 from .warehouse import (
     StarSchema,
     customer_keys,
+    if_small,
     order_dates,
     persons,
     products_split,
@@ -100,16 +102,29 @@ def _folders(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(_batches(target))
 
 
+def _rows_of(rows: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """The ``rows`` whose ``order_id``, null too, is one of the ``n`` in ``ids``."""
+    found = rows.join(if_small(ids.select(F.col("order_id").alias("_id")), n),
+                      F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+    return found.select("order_id", *[c for c in rows.columns if c != "order_id"])
+
+
 def _keep_aside(new: ShopSources, loaded: DataFrame, folder: str, first: dict[str, int]) -> None:
     """Write the rows of orders in ``loaded``, and those of orders that are not known yet.
 
     The latter are numbered from ``first`` on, so that all waiting rows stay in order of arrival.
+    Such orders are few as a rule, so they are looked for by their ids alone: whole rows stay in place.
     """
-    known = loaded.union(new.orders.select("order_id"))
-    for name in LATE_TABLES:
-        rows = getattr(new, name)
-        rows.drop(ORD).join(loaded, "order_id", "left_semi").write.parquet(f"{folder}/late_{name}")
-        rows.withColumn(ORD, F.col(ORD) + first[name]).join(known, "order_id", "left_anti").write.parquet(
+    tables = {name: getattr(new, name) for name in LATE_TABLES}
+    ids = reduce(DataFrame.union, [rows.select("order_id") for rows in tables.values()]).distinct()
+    known = new.orders.select("order_id", F.lit(False).alias("_late")).union(
+        loaded.select("order_id", F.lit(True)))
+    found = stage_table(ids.join(known, "order_id", "left").where("_late IS NULL OR _late").distinct(), "aside")
+    late, waiting = found.where("_late"), found.where("_late IS NULL")
+    n_late, n_waiting = late.count(), waiting.count()
+    for name, rows in tables.items():
+        _rows_of(rows.drop(ORD), late, n_late).write.parquet(f"{folder}/late_{name}")
+        _rows_of(rows.withColumn(ORD, F.col(ORD) + first[name]), waiting, n_waiting).write.parquet(
             f"{folder}/waiting_{name}")
 
 
@@ -128,9 +143,10 @@ def _with_waiting(spark: SparkSession, target: str,
     return replace(new, **joined), after
 
 
-def load_continuable(spark: SparkSession, star: StarSchema, target: str) -> DataFrame:
+def load_continuable(spark: SparkSession, star: StarSchema, target: str, stage: bool = True) -> DataFrame:
     """:func:`load_warehouse` plus what a later incremental load continues from: the key maps, and
-    the payments, items and reviews whose order is still to come."""
+    the payments, items and reviews whose order is still to come. ``stage=False``: ``star`` is
+    materialised."""
     if _folders(spark, target).where("batch IS NULL").isEmpty():
         folder = f"{target.rstrip('/')}/_batches/{uuid.uuid4().hex}"
         nothing = star.sources.orders.select("order_id").where(F.lit(False))
@@ -138,7 +154,7 @@ def load_continuable(spark: SparkSession, star: StarSchema, target: str) -> Data
         spark.createDataFrame([(None, folder)], BATCH_SCHEMA).write.mode("append").parquet(
             _batches(target))
     _publish_key_maps(spark, _key_maps(star), target)
-    return load_warehouse(spark, star.tables, target)
+    return load_warehouse(spark, star.tables, target, stage=stage)
 
 
 def _loaded_maxima(spark: SparkSession, target: str) -> dict[str, object]:

@@ -50,7 +50,7 @@ PRODUCT_DROPPED = ("product_name_lenght", "product_description_lenght", "product
 BROADCAST_ROWS = 100_000
 
 
-def _if_small(df: DataFrame, rows: int | None) -> DataFrame:
+def if_small(df: DataFrame, rows: int | None) -> DataFrame:
     """``df`` marked for broadcasting if it is known to have few ``rows``."""
     return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
@@ -197,7 +197,7 @@ def order_dates(orders: DataFrame, calendar: DataFrame | None = None, base: int
         (F.coalesce(F.sum(slot_count).over(earlier), F.lit(0)) + F.lit(base)).alias("_day_base"))
 
     in_day = running_total(dated, "_in_day", ORD, partition_by=["order_purchase_date"])
-    keyed = (in_day.join(_if_small(day_base.select("order_purchase_date", "_day_base"), days),
+    keyed = (in_day.join(if_small(day_base.select("order_purchase_date", "_day_base"), days),
                          "order_purchase_date")
              .withColumn("orders_date_id", F.col("_day_base") + F.col("_in_day"))
              .drop("_day_base", "_in_day"))
@@ -415,7 +415,7 @@ def build_star_schema(src: ShopSources, validate: bool = True, materialize: bool
     people = keep(persons(src.customers))
     record_keys = customer_keys(src.customers, people)
     combos = keep(sales_combinations(dated, record_keys, src.payments,
-                                     _if_small(pay_types, types),
+                                     if_small(pay_types, types),
                                      src.items, products_keyed, src.reviews, block_rows,
                                      order_rows=orders.select("order_id", "customer_id", ORD)))
     return StarSchema(
